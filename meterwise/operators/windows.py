@@ -99,3 +99,20 @@ def rolling_stats(
             std_col, F.when(enough & (F.col("_n") >= 2), F.sqrt(var))
         )
     return tmp.drop("_c", "_rn", "_r1", "_r2", "_n", "_s1", "_s2")
+
+
+def run_position(df: DataFrame, key: str, order: str, condition: Column, out: str) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in its run of rows meeting ``condition``.
+
+    Rows that fail the condition (or where it is null) get 0.  The position
+    is the row number minus that of the latest failing row, so one ordered
+    window per key suffices (gaps and islands without a second sort).
+    """
+    w = ordered(key, order)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ok = F.coalesce(condition, F.lit(False))
+    tmp = df.withColumn("_ok", ok).withColumn("_rn", F.row_number().over(w))
+    last_fail = F.coalesce(F.max(F.when(~F.col("_ok"), F.col("_rn"))).over(run), F.lit(0))
+    return tmp.withColumn(
+        out, F.when(F.col("_ok"), F.col("_rn") - last_fail).otherwise(F.lit(0)).cast("long")
+    ).drop("_ok", "_rn")
