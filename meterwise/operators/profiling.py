@@ -107,26 +107,26 @@ def score_histogram(values: DataFrame, col: str = "confidence_score", bins: int
 def score_density(values: DataFrame, col: str = "confidence_score", points: int = 200) -> DataFrame:
     """Gaussian kernel density on a grid of ``points`` from min - 3h to max + 3h.
 
-    Values are first reduced to (value, multiplicity), so the kernel sum
-    runs over distinct values only; the grid is a generated range of fixed
-    size joined by a generator, not by pairing rows.  Undefined (no rows)
-    with fewer than 2 values or zero spread.
+    Values are reduced to (value, multiplicity) first; each distinct value
+    then emits its kernel at every grid point through a fixed-size generator
+    and the contributions are summed per point.  Undefined (no rows) with
+    fewer than 2 values or zero spread.
     """
     v = F.col(col).cast("double")
     stats = values.agg(F.count(v).alias("n"), F.stddev_samp(v).alias("s"), F.min(v).alias("lo"), F.max(v).alias("hi"))
     n = stats.select("n").scalar()
     s = stats.select("s").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
+    h = F.when(s > 0, s * F.pow(n.cast("double"), F.lit(-0.2)))
     lo = stats.select("lo").scalar() - 3 * h
     hi = stats.select("hi").scalar() + 3 * h
     distinct = values.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count("*").alias("m"))
-    pairs = distinct.agg(F.collect_list(F.struct("v", "m")).alias("vm"))
-    grid = values.sparkSession.range(points).select(F.col("id").cast("int").alias("point"))
+    grid = distinct.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = lo + F.col("point") * (hi - lo) / (points - 1)
+    contrib_ok = (n >= 2) & (s > 0)
     norm = 1.0 / math.sqrt(2 * math.pi)
-    kern = F.aggregate(
-        pairs.select("vm").scalar(), F.lit(0.0),
-        lambda acc, e: acc + e["m"] * F.exp(-F.pow((F.col("x") - e["v"]) / h, 2) / 2),
+    contrib = grid.filter(contrib_ok).withColumn("x", x).withColumn(
+        "_k", F.col("m") * F.exp(-F.pow(F.try_divide(F.col("x") - F.col("v"), h), 2) / 2)
     )
-    out = grid.withColumn("x", x).withColumn("density", kern * norm / (h * n))
-    return out.filter((n >= 2) & (s > 0)).select("point", "x", "density")
+    dens = contrib.groupBy("point").agg(F.first("x").alias("x"), F.sum("_k").alias("_s"))
+    out = dens.select(F.col("point").cast("int"), "x", F.try_divide(F.col("_s") * norm, h * n).alias("density"))
+    return out.filter((n >= 2) & (s > 0))

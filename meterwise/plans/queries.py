@@ -363,7 +363,9 @@ def detect_anomalies_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _results(t: Inputs) -> DataFrame:
-    return detect_anomalies_zscore_frame(t)
+    if not hasattr(t, "_zscore_results"):
+        t._zscore_results = storage.checkpoint(detect_anomalies_zscore_frame(t))
+    return t._zscore_results
 
 
 # ----------------------------------------------------------------------------

@@ -39,3 +39,17 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 def materialize(df: DataFrame, spark: SparkSession, job: str, name: str) -> DataFrame:
     """Write an intermediate table into this run's folder and continue from the written copy."""
     return write_parquet(df, f"{run_folder(spark, job)}/{name}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the session's checkpoint folder.
+
+    The written copy keeps the plan's partitioning and ordering, so per-key
+    windows downstream of a checkpoint do not shuffle again, and a lost
+    executor only costs a re-read, never a recomputation of the lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(spark)}/meterwise/checkpoints")
+    return df.checkpoint(eager=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import aggregates, balance, cleaning, detection, features, selection
+from meterwise.plans.storage import checkpoint
 from meterwise.sources import ingest
 
 # Detection trains on the first 60 days; forecasting on the first 75 days.
@@ -31,7 +32,7 @@ class Inputs:
     @cached_property
     def readings(self) -> DataFrame:
         clean, _ = ingest.ingest_meter_readings(self.raw("meter_readings"))
-        return clean
+        return checkpoint(clean)
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -52,7 +53,7 @@ class Inputs:
     # -- cleaned series and rollups ---------------------------------------------
     @cached_property
     def interpolated(self) -> DataFrame:
-        return cleaning.interpolate_gaps(self.readings)
+        return checkpoint(cleaning.interpolate_gaps(self.readings))
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -60,7 +61,7 @@ class Inputs:
 
     @cached_property
     def hourly_demand(self) -> DataFrame:
-        return aggregates.hourly_demand(self.filled)
+        return checkpoint(aggregates.hourly_demand(self.filled))
 
     @cached_property
     def hourly_supply(self) -> DataFrame:
@@ -81,7 +82,7 @@ class Inputs:
     # -- detection --------------------------------------------------------------
     @cached_property
     def detection_features(self) -> DataFrame:
-        return features.detection_features(self.filled)
+        return checkpoint(features.detection_features(self.filled))
 
     @cached_property
     def zscore_alerts(self) -> DataFrame:
@@ -122,7 +123,7 @@ class Inputs:
 
     @cached_property
     def forecast_features(self) -> DataFrame:
-        return features.forecast_features(self.hourly_demand, self.dominant)
+        return checkpoint(features.forecast_features(self.hourly_demand, self.dominant))
 
     @cached_property
     def forecast_split(self) -> F.Column:
