@@ -124,3 +124,26 @@ def loss_feeders(cohorts: DataFrame) -> DataFrame:
         .filter(F.col("feeder_id").isNotNull())
         .distinct()
     )
+
+
+# Manifest list columns and the cohort name each one stands for.
+COHORT_LISTS = (
+    ("theft_meters", "theft"),
+    ("tamper_meters", "tamper"),
+    ("peer_meters", "peer"),
+    ("feeder_loss_feeders", "feeder_loss"),
+)
+
+
+def cohort_members(cohorts: DataFrame) -> DataFrame:
+    """One row per distinct (cohort, member) over every manifest row; null or empty lists add nothing."""
+    stacked = cohorts.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("cohort"), F.col(col).alias("members")) for col, name in COHORT_LISTS
+        ])).alias("c")
+    )
+    return (
+        stacked.select(F.col("c.cohort").alias("cohort"), F.explode_outer("c.members").alias("member"))
+        .filter(F.col("member").isNotNull())
+        .distinct()
+    )
