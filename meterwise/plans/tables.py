@@ -29,6 +29,8 @@ class Inputs:
         return ingest.read_table(self.spark, self.data_dir, name)
 
     # -- clean inputs ---------------------------------------------------------
+    # Per-meter and per-feeder tables that several results columns read are
+    # checkpointed once per job; they are small next to the readings.
     @cached_property
     def readings(self) -> DataFrame:
         clean, _ = ingest.ingest_meter_readings(self.raw("meter_readings"))
@@ -36,7 +38,7 @@ class Inputs:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return ingest.ingest_meter_roster(self.raw("meter_roster"))
+        return checkpoint(ingest.ingest_meter_roster(self.raw("meter_roster")))
 
     @cached_property
     def supply(self) -> DataFrame:
@@ -94,27 +96,27 @@ class Inputs:
 
     @cached_property
     def s2(self) -> DataFrame:
-        return detection.peer_deviation_vote(self.peer_z)
+        return checkpoint(detection.peer_deviation_vote(self.peer_z))
 
     @cached_property
     def s3(self) -> DataFrame:
-        return balance.feeder_loss_vote(self.readings, self.breaches, self.gaps)
+        return checkpoint(balance.feeder_loss_vote(self.readings, self.breaches, self.gaps))
 
     @cached_property
     def truth(self) -> DataFrame:
-        return aggregates.truth_labels(self.readings, self.roster, self.loss_feeders)
+        return checkpoint(aggregates.truth_labels(self.readings, self.roster, self.loss_feeders))
 
     @cached_property
     def profile(self) -> DataFrame:
-        return aggregates.meter_profile(self.filled)
+        return checkpoint(aggregates.meter_profile(self.filled))
 
     @cached_property
     def peer(self) -> DataFrame:
-        return aggregates.peer_baseline(self.filled)
+        return checkpoint(aggregates.peer_baseline(self.filled))
 
     @cached_property
     def drop(self) -> DataFrame:
-        return detection.level_drop(self.filled)
+        return checkpoint(detection.level_drop(self.filled))
 
     # -- forecasting ------------------------------------------------------------
     @cached_property
