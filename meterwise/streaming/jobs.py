@@ -46,8 +46,12 @@ def counting_rows(stream: DataFrame, max_delay_hours: int = 48) -> DataFrame:
     rows = stream.filter(F.col("received_at") <= F.col("timestamp") + delay).withColumn(
         "consumption_kwh", nan_to_null("consumption_kwh")
     )
-    # Watermarks need a zoned timestamp; the hour floor round-trips through it unchanged.
-    rows = rows.withColumn("_hour", hour_floor("timestamp").cast("timestamp"))
+    # Watermarks need a zoned timestamp: the slot's hour read as a UTC instant,
+    # whatever the session time zone, next to the naive hour it stands for.
+    t = F.col("timestamp")
+    rows = rows.withColumn("hour_ts", hour_floor("timestamp")).withColumn(
+        "_hour", F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0), F.lit("UTC"))
+    )
     rows = rows.withWatermark("_hour", f"{int(max_delay_hours) + 2} hours")
     return rows.dropDuplicates(["meter_id", "timestamp", "_hour"])
 
@@ -56,9 +60,9 @@ def hourly_stream(stream: DataFrame, max_delay_hours: int = 48) -> DataFrame:
     """Streaming (feeder_id, hour) totals of counting rows."""
     rows = counting_rows(stream, max_delay_hours)
     v = F.col("consumption_kwh")
-    return rows.groupBy("feeder_id", "_hour").agg(
+    return rows.groupBy("feeder_id", "_hour", "hour_ts").agg(
         F.sum(v).alias("demand_kwh"), F.count(v).cast("long").alias("readings")
-    ).select("feeder_id", F.col("_hour").cast("timestamp_ntz").alias("hour_ts"), "demand_kwh", "readings")
+    ).select("feeder_id", "hour_ts", "demand_kwh", "readings")
 
 
 def _upsert_hours(spark: SparkSession, root: str, name: str, updated: DataFrame) -> DataFrame:
