@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the raw tables."""
+"""Every job with a SQL statement returns exactly the rows DuckDB computes from the raw tables."""
 import os
 
 import duckdb
@@ -21,7 +21,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_reference_sql(spark, data_root, folder_name, job):
+def test_job_matches_sql_statement(spark, data_root, folder_name, job):
     folder = os.path.join(data_root, folder_name)
     if not os.path.exists(os.path.join(folder, "meter_readings.parquet")):
         pytest.skip("no tables in " + folder)
