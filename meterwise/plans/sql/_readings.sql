@@ -6,7 +6,7 @@ readings AS (
              PARTITION BY meter_id, "timestamp"
              ORDER BY received_at DESC NULLS LAST,
                       CASE WHEN isnan(consumption_kwh) THEN NULL ELSE consumption_kwh END DESC NULLS LAST,
-                      locality, feeder_id, category, is_anomaly, anomaly_type) AS rn
+                      locality DESC, feeder_id DESC, category DESC, is_anomaly DESC, anomaly_type DESC) AS rn
     FROM meter_readings r
     WHERE meter_id IS NOT NULL AND "timestamp" IS NOT NULL
       AND extract(minute FROM "timestamp") % 15 = 0 AND extract(microseconds FROM "timestamp") % 60000000 = 0

@@ -7,7 +7,7 @@ can trust.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
@@ -25,27 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _current_row_order():
-    """Ordering that puts the current delivery of a key first.
-
-    Latest ``received_at`` first; among equal arrivals a present value beats a
-    missing one and a larger value beats a smaller one; the remaining columns
-    only make the choice deterministic between otherwise equal rows.
-    """
-    kwh = F.col("consumption_kwh")
-    return [
-        F.col("timestamp").asc(),
-        F.col("received_at").desc_nulls_last(),
-        kwh.isNotNull().desc(),
-        kwh.desc_nulls_last(),
-        F.col("locality").asc_nulls_last(),
-        F.col("feeder_id").asc_nulls_last(),
-        F.col("category").asc_nulls_last(),
-        F.col("is_anomaly").asc_nulls_last(),
-        F.col("anomaly_type").asc_nulls_last(),
-    ]
-
-
 def quarantine_reason() -> F.Column:
     return (
         F.when(F.col("meter_id").isNull(), F.lit("null meter_id"))
@@ -64,21 +43,31 @@ def split_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def current_row_key() -> F.Column:
+    """Ordering key of a delivery: the current row of a key is the one with the largest key.
+
+    Latest ``received_at`` first; among equal arrivals a present value beats
+    a missing one and a larger value a smaller one; the remaining columns
+    only make the choice deterministic between otherwise equal rows.
+    """
+    kwh = F.col("consumption_kwh")
+    return F.struct(
+        F.col("received_at"), kwh.isNotNull().alias("_has"), kwh,
+        *[F.col(c) for c in ("locality", "feeder_id", "category", "is_anomaly", "anomaly_type")],
+    )
+
+
 def current_readings(valid: DataFrame) -> DataFrame:
     """Keep the current delivery of every (meter_id, timestamp).
 
-    One exchange by meter_id and a sort by (timestamp, arrival); a row is kept
-    when it is the first of its timestamp.  Partitioning by meter (not by the
-    full key) lets the per-meter windows that follow reuse this exchange and
-    sort.  A meter holds one row per slot after this step, so no partition can
-    outgrow the length of its history.
+    An aggregate per key whose partial aggregation collapses repeated
+    deliveries map-side, so even a key copied into a large share of all rows
+    crosses the exchange once per task.  The result is then hash-partitioned
+    by meter, the partitioning every per-meter window downstream shares.
     """
-    w = Window.partitionBy("meter_id").orderBy(*_current_row_order())
-    return (
-        valid.withColumn("_prev_ts", F.lag("timestamp").over(w))
-        .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("timestamp")))
-        .select(*READING_COLUMNS)
-    )
+    best = F.max_by(F.struct(*READING_COLUMNS), current_row_key())
+    one = valid.groupBy("meter_id", "timestamp").agg(best.alias("r")).select("r.*")
+    return one.repartition("meter_id")
 
 
 def ingest_meter_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +38,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
-    """Current row per (meter_id, timestamp): latest arrival, then the larger value (nulls last)."""
-    w = Window.partitionBy(*KEY).orderBy(
-        F.col("received_at").desc_nulls_last(), F.col("consumption_kwh").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in ("locality", "feeder_id", "category", "is_anomaly", "anomaly_type")]
-    )
-    return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    """Current row per (meter_id, timestamp) by the ingestion rule, reduced map-side."""
+    cols = [c for c in rows.columns]
+    best = F.max_by(F.struct(*cols), ingest.current_row_key())
+    return rows.groupBy(*KEY).agg(best.alias("r")).select("r.*")
 
 
 def merge_batch(spark: SparkSession, path: str, raw_batch: DataFrame, staging_root: str) -> int:
