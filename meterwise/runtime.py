@@ -48,12 +48,14 @@ def ensure_workers_can_import(spark: SparkSession) -> None:
 
 
 def by_key(df, key: str):
-    """Hash-partition ``df`` by ``key`` into the session's shuffle partition count.
+    """Range-partition ``df`` by ``key`` into the session's shuffle partition count.
 
     Grouped model functions are CPU-bound per group while their inputs are
     small in bytes, so adaptive execution would merge them into a few
-    tasks; an explicit partition count is left as it is, keeping one group
-    per task slot.  The following ``groupBy(key)`` reuses this partitioning.
+    tasks; an explicit partition count is left as it is.  Range bounds
+    spread the keys evenly over the tasks, where hashing a few dozen keys
+    would pile several onto one task.  The following ``groupBy(key)``
+    reuses this partitioning.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(parts, key)
+    return df.repartitionByRange(parts, key)
