@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import RISK_LEVELS, format_half_up, normalize_feeder_key, risk_rank
+from meterwise.operators.windows import global_position
 
 RECOMMENDATION = "Dispatch field team for physical inspection and seal verification."
 
@@ -231,8 +232,7 @@ def merge_reports(existing: DataFrame, new: DataFrame) -> DataFrame:
         (F.col("source") == "new").desc(), F.col("generated_at").desc(), F.col("priority").desc()
     )
     one = both.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-    order = Window.orderBy(F.col("generated_at").desc(), F.col("report_id").asc())
-    return one.withColumn("position", F.row_number().over(order).cast("int"))
+    return global_position(one, [F.col("generated_at").desc(), F.col("report_id").asc()], "position")
 
 
 def dashboard_summary(roster: DataFrame, results: DataFrame, zones: DataFrame, feeders: DataFrame,

@@ -116,3 +116,28 @@ def run_position(df: DataFrame, key: str, order: str, condition: Column, out: st
     return tmp.withColumn(
         out, F.when(F.col("_ok"), F.col("_rn") - last_fail).otherwise(F.lit(0)).cast("long")
     ).drop("_ok", "_rn")
+
+
+def global_position(df: DataFrame, order, out: str = "position") -> DataFrame:
+    """Number all rows 1..n in ``order`` without gathering them into one task.
+
+    Rows are range-partitioned and sorted within partitions by ``order``;
+    each row gets its index inside its partition, and partition offsets come
+    from the running sum of per-partition counts, a table of at most one row
+    per partition.  The tagged rows are checkpointed first, so the indices
+    stay fixed however often the result is read.
+    """
+    from meterwise.plans.storage import checkpoint
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    tagged = checkpoint(
+        ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    )
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "_pid").withColumn(
+        out, (F.col("_off") + local + 1).cast("int")
+    ).drop("_pid", "_mid", "_off")

@@ -138,3 +138,13 @@ def test_run_position_counts_within_runs(spark):
     df = spark.createDataFrame([("k", i, v) for i, v in enumerate([1, 1, 0, 1, 1, 1])], "k string, o int, v int")
     out = run_position(df, "k", "o", F.col("v") == 1, "p").orderBy("o").collect()
     assert [r.p for r in out] == [1, 2, 0, 1, 2, 3]
+
+
+def test_global_position_matches_a_full_sort(spark):
+    from meterwise.operators.windows import global_position
+
+    rows = [(f"r{i:03d}", (i * 37) % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "id string, k int")
+    got = {r.id: r.position for r in global_position(df, [F.col("k").desc(), F.col("id").asc()]).collect()}
+    want = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
