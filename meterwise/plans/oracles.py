@@ -13,7 +13,7 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 # Building blocks in dependency order.
-BLOCKS = ("readings", "roster", "supply", "filled", "hourly", "alerts")
+BLOCKS = ("readings", "roster", "supply", "filled", "hourly", "alerts", "votes")
 
 
 def _read(name: str) -> str:
@@ -25,6 +25,8 @@ def statement(job: str) -> str:
     body = _read(f"{job}.sql")
     first, _, rest = body.partition("\n")
     needs = set(first.replace("-- needs:", "").split()) if first.startswith("-- needs:") else set()
+    if "votes" in needs:
+        needs |= {"roster", "hourly", "alerts"}
     if "alerts" in needs:
         needs.add("filled")
     if "hourly" in needs:
