@@ -13,6 +13,8 @@ from meterwise.llm.common import saved
 
 # A text is spread over several ranges once its copies fill this share of an average partition.
 HEAVY_SHARE = 8
+# Leading characters that range-partition the texts; texts that begin alike are dealt out by a hash.
+HEAD = 32
 
 
 def normalised(text: Column) -> Column:
@@ -47,10 +49,12 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "doc_id", "body", "chars",
         F.pmod(F.xxhash64("doc_id"), F.col("pieces")).alias("piece"),
     )
-    same = Window.partitionBy("body", "piece")
+    # Splitters are sampled from short keys, since the driver gathers them; the sort compares whole texts.
+    spread = spread.withColumns({"head": F.substring("body", 1, HEAD), "digest": F.xxhash64("body")})
+    same = Window.partitionBy("head", "digest", "piece", "body")
     best_first = same.orderBy(F.desc("chars"), F.asc_nulls_last("doc_id"))
     first = F.row_number().over(best_first) == 1
-    sorted_texts = spread.repartitionByRange("body", "piece").select(
+    sorted_texts = spread.repartitionByRange("head", "digest", "piece").select(
         "doc_id", "chars", "piece", "body",
         F.first("doc_id").over(best_first).alias("keep_id"),
         F.count(F.lit(1)).over(same).alias("group_size"),
