@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Stored words; the store starts afresh beyond it.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 800_000
 # Bytes of text handled at once.
-BLOCK = 8 << 20
+BLOCK = 3 << 20
 PUNCTUATION = ".,!?;:"
 
 
