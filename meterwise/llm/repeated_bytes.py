@@ -204,9 +204,10 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, gram: int = GRAM, most
                     hashlib.blake2b(data[i:i + length], digest_size=16).digest() for i in range(last - first + 1)]})
 
     cuts = saved(with_workers(rows).mapInPandas(cut, "key long, anchor long, body long, first int, last int"), "segments")
-    shared = cuts.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("body") != F.max("body")).alias("mixed")).filter("n > 1").drop("n")
-    shared = saved(cuts.join(shared, "anchor"), "shared_segments")
+    # Written first, so that the join can split an anchor with very many segments.
+    anchors = saved(cuts.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("body") != F.max("body")).alias("mixed")).filter("n > 1").drop("n"), "anchors")
+    shared = saved(cuts.join(anchors, "anchor"), "shared_segments")
     kinds = shared.filter("mixed").groupBy("anchor", "body").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
     copied = shared.filter("mixed").join(kinds.filter("n > 1").select("anchor", "body"), ["anchor", "body"], "left_semi")
