@@ -42,9 +42,10 @@ def repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text
             F.md5(F.array_join(F.transform(F.slice("lines", s + 1, run), lambda x: x["line"]), "\n").cast("binary")).alias("run"),
             F.transform(F.slice("lines", s + 1, run), lambda x: x["n"]).alias("numbers")))).alias("r"),
     ).select("doc_id", "hash", "r.run", "r.numbers"), "line_runs")
-    shared = around.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    # Both small tables are written, so that the joins can split a line that is very common.
+    shared = saved(around.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"), "shared_lines")
     candidates = around.join(shared, "hash", "left_semi")
-    first = candidates.groupBy("run").agg(F.min(F.struct("doc_id", "numbers")).alias("first"))
+    first = saved(candidates.groupBy("run").agg(F.min(F.struct("doc_id", "numbers")).alias("first")), "first_runs")
     later = candidates.join(first, "run").filter(F.struct("doc_id", "numbers") > F.col("first"))
     return later.select("doc_id", F.explode("numbers").alias("n")).groupBy("doc_id").agg(F.collect_set("n").alias("lines"))
 
