@@ -44,8 +44,9 @@ class Profiler:
     def __init__(self):
         letters = np.random.default_rng(SEED).integers(0, 2, (SYMBOLS, DIMENSIONS), np.int8) * 2 - 1
         self.placed = [np.roll(letters, place, axis=1) for place in (2, 1, 0)]
-        self.runs = np.empty((SYMBOLS**3, DIMENSIONS), np.int8)
-        self.made = np.zeros(SYMBOLS**3, bool)
+        self.row = np.full(SYMBOLS**3, -1, np.int32)
+        self.runs = np.empty((1 << 12, DIMENSIONS), np.int8)
+        self.made = 0
 
     def vector(self, text: str | None) -> np.ndarray | None:
         """The summed vector of a text, or None if it has no letter."""
@@ -55,14 +56,17 @@ class Profiler:
         if len(s) < 3:
             return None
         runs, counts = np.unique((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], return_counts=True)
-        new = runs[~self.made[runs]]
+        new = runs[self.row[runs] < 0]
         if len(new):
             first, second, third = self.placed
-            self.runs[new] = first[new // SYMBOLS**2] * second[new // SYMBOLS % SYMBOLS] * third[new % SYMBOLS]
-            self.made[new] = True
+            while self.made + len(new) > len(self.runs):
+                self.runs = np.concatenate((self.runs, np.empty_like(self.runs)))
+            self.row[new] = np.arange(self.made, self.made + len(new))
+            self.runs[self.row[new]] = first[new // SYMBOLS**2] * second[new // SYMBOLS % SYMBOLS] * third[new % SYMBOLS]
+            self.made += len(new)
         total = np.zeros(DIMENSIONS, np.float32)
         for at in range(0, len(runs), 4096):
-            total += counts[at:at + 4096].astype(np.float32) @ self.runs[runs[at:at + 4096]].astype(np.float32)
+            total += counts[at:at + 4096].astype(np.float32) @ self.runs[self.row[runs[at:at + 4096]]].astype(np.float32)
         return total
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Stored words; the store starts afresh beyond it.
-MOST_WORDS = 800_000
+MOST_WORDS = 400_000
 # Bytes of text handled at once.
 BLOCK = 3 << 20
 PUNCTUATION = ".,!?;:"
