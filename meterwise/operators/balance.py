@@ -84,3 +84,15 @@ def meters_on_feeders(roster: DataFrame, loss_feeders: DataFrame) -> DataFrame:
     return roster.select("meter_id", "feeder_id").join(lossy, "feeder_id", "left").select(
         "meter_id", "feeder_id", F.coalesce(F.col("_hit"), F.lit(False)).alias("on_loss_feeder")
     )
+
+
+def loss_statement(hours: DataFrame) -> DataFrame:
+    """Monthly energy delivered, metered and lost per feeder, from the hours that both sides cover.
+
+    The lost share is taken from the sums, so hours with little supply weigh little.
+    """
+    months = hours.groupBy("feeder_id", F.to_date(F.date_trunc("month", "hour_ts")).alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("supply_kwh").alias("supply_kwh"), F.sum("total_kwh").alias("metered_kwh"))
+    loss = F.col("supply_kwh") - F.col("metered_kwh")
+    share = 100 * loss / F.greatest(F.abs("supply_kwh"), F.lit(0.001))
+    return months.select("*", loss.alias("loss_kwh"), share.alias("loss_pct"))

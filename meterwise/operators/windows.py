@@ -1,8 +1,8 @@
 """Window helpers shared by the cleaning and feature operators.
 
 All frames are ordered by time within one key and count rows, never clock
-time.  Wide sliding frames are evaluated from running sums, which costs O(n)
-per key instead of O(n x width).
+time.  Wide sliding frames are put together from running statistics, which
+costs O(n) per key instead of O(n x width).
 """
 from __future__ import annotations
 
@@ -60,45 +60,41 @@ def rolling_stats(
     """Trailing mean and sample deviation over ``rows`` rows, null below ``min_rows`` values.
 
     The frame is the current row and the ``rows - 1`` before it, or, with
-    ``include_current=False``, the ``rows`` rows before it.  Running sums of
-    values centred on the key's mean are differenced at the frame edges,
-    which keeps the cost linear and the cancellation error small.
+    ``include_current=False``, the ``rows`` rows before it.  Each series is cut
+    into blocks as long as the frame, so a frame is the end of one block and
+    the start of the next.  Both parts come from running statistics that never
+    leave their block: the cost is linear, and busy stretches elsewhere in the
+    series cannot blur a quiet one.  A constant frame has deviation 0.
     """
     w = ordered(key, ts)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(key)
     v = F.col(value)
-    tmp = df.withColumn("_c", F.avg(v).over(whole))
-    d = v - F.col("_c")
-    tmp = (
-        tmp.withColumn("_rn", F.count(v).over(run))
-        .withColumn("_r1", F.coalesce(F.sum(d).over(run), F.lit(0.0)))
-        .withColumn("_r2", F.coalesce(F.sum(d * d).over(run), F.lit(0.0)))
-    )
 
-    def at(col: str, back: int) -> Column:
-        if back == 0:
-            return F.col(col)
-        return F.coalesce(F.lag(col, back).over(w), F.lit(0.0))
-
-    hi, lo = (0, rows) if include_current else (1, rows + 1)
-    n = at("_rn", hi) - at("_rn", lo)
-    s1 = at("_r1", hi) - at("_r1", lo)
-    s2 = at("_r2", hi) - at("_r2", lo)
-    tmp = tmp.withColumn("_n", n).withColumn("_s1", s1).withColumn("_s2", s2)
-    enough = F.col("_n") >= min_rows
+    def running(frame) -> Column:
+        return F.struct(
+            F.count(v).over(frame).alias("n"), F.avg(v).over(frame).alias("mean"),
+            (F.var_pop(v).over(frame) * F.count(v).over(frame)).alias("m2"),
+            F.min(v).over(frame).alias("lo"), F.max(v).over(frame).alias("hi"))
+
+    tmp = df.withColumn("_rn", F.row_number().over(w) - 1).withColumn("_block", F.floor(F.col("_rn") / rows))
+    block = Window.partitionBy(key, "_block")
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    tmp = tmp.withColumn("_tail", running(block.orderBy(F.desc("_rn")).rowsBetween(*upto)))
+    tmp = tmp.withColumn("_head", running(block.orderBy("_rn").rowsBetween(*upto)))
+    fills_block = F.col("_rn") % rows == rows - 1
+    tmp = tmp.withColumn("_tail", F.when(~fills_block, F.lag("_tail", rows - 1).over(w)))
+    if not include_current:
+        tmp = tmp.withColumns({c: F.lag(c, 1).over(w) for c in ("_head", "_tail")})
+    a, b = F.coalesce("_tail.n", F.lit(0)), F.coalesce("_head.n", F.lit(0))
+    n = a + b
+    mean_a, mean_b = F.coalesce("_tail.mean", "_head.mean"), F.coalesce("_head.mean", "_tail.mean")
+    gap = mean_b - mean_a
+    m2 = F.coalesce("_tail.m2", F.lit(0.0)) + F.coalesce("_head.m2", F.lit(0.0)) + gap * gap * a * b / n
+    constant = F.least("_tail.lo", "_head.lo") == F.greatest("_tail.hi", "_head.hi")
     if mean_col:
-        tmp = tmp.withColumn(
-            mean_col, F.when(enough, F.col("_c") + F.col("_s1") / F.col("_n"))
-        )
+        tmp = tmp.withColumn(mean_col, F.when(n >= max(min_rows, 1), mean_a + gap * b / n))
     if std_col:
-        var = F.greatest(
-            F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n"), F.lit(0.0)
-        ) / (F.col("_n") - 1)
-        tmp = tmp.withColumn(
-            std_col, F.when(enough & (F.col("_n") >= 2), F.sqrt(var))
-        )
-    return tmp.drop("_c", "_rn", "_r1", "_r2", "_n", "_s1", "_s2")
+        tmp = tmp.withColumn(std_col, F.when(n >= max(min_rows, 2), F.when(constant, F.lit(0.0)).otherwise(F.sqrt(m2 / (n - 1)))))
+    return tmp.drop("_rn", "_block", "_tail", "_head")
 
 
 def run_position(df: DataFrame, key: str, order: str, condition: Column, out: str) -> DataFrame:

@@ -128,6 +128,11 @@ def meters_on_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.meters_on_feeders(t.roster, t.loss_feeders)
 
 
+def energy_loss_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy delivered, metered and lost per feeder and month."""
+    return balance.loss_statement(Inputs(spark, data_dir).balance)
+
+
 def attach_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     dim = t.roster.withColumn("in_roster", F.lit(True))
@@ -560,18 +565,22 @@ def dashboard_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     return dashboard_summary_frame(t, _results(t), _lag24_window(t), as_of)
 
 
-def refresh_serving_views(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_serving_views(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          views_root: str | None = None) -> DataFrame:
     """Rebuild every serving table from the latest results, window and back-test.
 
     Results, window and back-test are written once and every view is built
     from those copies.  Each view is written to a new version folder and
     then published by replacing the view's pointer file, so a reader that
     follows the pointer sees either the old or the new version, never a mix.
+    ``views_root`` is where readers look; by default a fixed folder of the
+    shared storage, so each run replaces the versions of the run before it.
     """
     from meterwise.sources.files import publish_version
 
     t = Inputs(spark, data_dir)
     folder = storage.run_folder(spark, "refresh_serving_views")
+    views_root = views_root or f"{storage.shared_root(spark)}/meterwise/views"
     results = storage.write_parquet(_results(t), f"{folder}/inputs/results")
     window = storage.write_parquet(_lag24_window(t), f"{folder}/inputs/window")
     backtest = storage.write_parquet(_lag24_backtest(t), f"{folder}/inputs/backtest")
@@ -590,7 +599,7 @@ def refresh_serving_views(spark: SparkSession, data_dir: str, as_of: dt.datetime
     }
     rows = []
     for name, df in built.items():
-        written = publish_version(df, f"{folder}/views", name)
+        written = publish_version(df, views_root, name)
         rows.append((name, written))
     return spark.createDataFrame(rows, "view string, rows bigint")
 
@@ -709,8 +718,11 @@ def write_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = storage.run_folder(spark, "write_result_tables")
     files.write_table(results, f"{folder}/csv", "csv")
     files.write_table(results, f"{folder}/parquet", "parquet")
-    files.read_table_back(spark, f"{folder}/parquet", ANOMALY_RESULTS, "parquet")
-    return files.read_table_back(spark, f"{folder}/csv", ANOMALY_RESULTS, "csv")
+    columnar = files.read_table_back(spark, f"{folder}/parquet", ANOMALY_RESULTS, "parquet")
+    text = files.read_table_back(spark, f"{folder}/csv", ANOMALY_RESULTS, "csv")
+    if not (text.exceptAll(columnar).isEmpty() and columnar.exceptAll(text).isEmpty()):
+        raise RuntimeError(f"the CSV and Parquet copies in {folder} differ")
+    return text
 
 
 def write_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:

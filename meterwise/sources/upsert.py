@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterwise import schemas
-from meterwise.sources import ingest
+from meterwise.sources import files, ingest
 
 READING_COLUMNS = ingest.READING_COLUMNS
 KEY = ["meter_id", "timestamp"]
@@ -44,25 +44,53 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(best.alias("r")).select("r.*")
 
 
+def _overwrite_partitions(spark: SparkSession, stage: str, path: str) -> None:
+    staged = spark.read.schema(_partitioned(spark.read.parquet(stage).schema)).parquet(stage)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("reading_date").parquet(path)
+
+
+def _partitioned(schema: T.StructType) -> T.StructType:
+    """The schema with ``reading_date`` as the date it is, which folder names alone do not tell."""
+    return T.StructType([f for f in schema if f.name != "reading_date"] + [T.StructField("reading_date", T.DateType())])
+
+
+def replace_partitions(merged: DataFrame, path: str, staging_root: str) -> None:
+    """Replace the ``reading_date`` partitions that ``merged`` holds in the table at ``path``.
+
+    The new partitions are staged and a note of the stage is left beside them
+    until they are in place, so a replacement that was cut off is finished by
+    :func:`finish_replacement` before anything else reads the table.
+    """
+    spark = merged.sparkSession
+    stage = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
+    merged.write.partitionBy("reading_date").parquet(stage)
+    note = f"{staging_root}/pending"
+    files.write_note(spark, note, f"{stage}\n{path}")
+    _overwrite_partitions(spark, stage, path)
+    files.write_note(spark, note, "")
+
+
+def finish_replacement(spark: SparkSession, staging_root: str) -> None:
+    """Finish a replacement that was cut off; without one, nothing happens."""
+    pending = files.read_note(spark, f"{staging_root}/pending")
+    if pending:
+        _overwrite_partitions(spark, *pending.split("\n"))
+
+
 def merge_batch(spark: SparkSession, path: str, raw_batch: DataFrame, staging_root: str) -> int:
     """Merge a batch of raw readings into the table at ``path``; returns the rows of touched partitions.
 
     Only partitions whose dates occur in the batch are read and rewritten.
+    Faulty rows (see :func:`meterwise.sources.ingest.split_readings`) are no
+    readings; :func:`meterwise.streaming.jobs.ingest_feed` keeps them.
     """
-    valid, _quarantine = ingest.split_readings(raw_batch)
+    finish_replacement(spark, staging_root)
+    valid, _faulty = ingest.split_readings(raw_batch)
     batch = _with_date(valid.select(*READING_COLUMNS))
     dates = [r[0] for r in batch.select("reading_date").distinct().collect()]
     if not dates:
         return 0
     target = spark.read.schema(TABLE_SCHEMA).parquet(path).filter(F.col("reading_date").isin(dates))
     merged = current_rows(target.select(*READING_COLUMNS, "reading_date").unionByName(batch))
-    stage = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy("reading_date").parquet(stage)
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(stage)
-    with_conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*READING_COLUMNS, "reading_date").write.mode("overwrite").partitionBy("reading_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_conf)
-    return staged.count()
+    replace_partitions(merged, path, staging_root)
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).filter(F.col("reading_date").isin(dates)).count()

@@ -7,13 +7,11 @@ batch replayed after a failure changes nothing.
 """
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterwise.functions.columns import hour_floor, nan_to_null
+from meterwise.functions.columns import hour_floor, is_on_quarter_hour, nan_to_null
 from meterwise.operators import balance
 from meterwise.sources import files, upsert
 
@@ -35,74 +33,96 @@ def ingest_stream(stream: DataFrame, table_path: str, checkpoint: str, staging_r
     return w.start()
 
 
-def counting_rows(stream: DataFrame, max_delay_hours: int = 48) -> DataFrame:
-    """Rows received at most ``max_delay_hours`` after their slot, NaN nulled, first delivery per key.
+FEED_KEY = ["delivery_id"]
+
+
+def ingest_feed(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                staging_root: str) -> StreamingQuery:
+    """Merge usable messages into the clean table and keep every faulty one, with its reason, in a quarantine table.
 
-    Lateness is judged on the row's own columns, and since a row is never
-    received before its slot starts, a 48-hour event-time watermark never
-    drops a counting row.
+    A message delivered again, or a batch replayed after a failure, adds nothing.
     """
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        fault = F.when(F.col("meter_id").isNull() | F.col("timestamp").isNull(), F.lit("null_key")).when(
+            ~is_on_quarter_hour("timestamp"), F.lit("off_grid"))
+        faulty = batch.withColumn("reason", fault).filter("reason is not null").dropDuplicates(FEED_KEY)
+        if files.path_exists(spark, quarantine_path):
+            known = spark.read.parquet(quarantine_path).select(*FEED_KEY)
+            faulty = faulty.join(known, FEED_KEY, "left_anti")
+        faulty.write.mode("append").parquet(quarantine_path)
+        upsert.merge_batch(spark, table_path, batch, staging_root)
+
+    return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def counting_rows(rows: DataFrame, max_delay_hours: int = 48) -> DataFrame:
+    """Rows received at most ``max_delay_hours`` after their slot, by their own columns, NaN nulled."""
     delay = F.expr(f"INTERVAL {int(max_delay_hours)} HOURS")
-    rows = stream.filter(F.col("received_at") <= F.col("timestamp") + delay).withColumn(
-        "consumption_kwh", nan_to_null("consumption_kwh")
-    )
-    # Watermarks need a zoned timestamp: the slot's hour read as a UTC instant,
-    # whatever the session time zone, next to the naive hour it stands for.
-    t = F.col("timestamp")
-    rows = rows.withColumn("hour_ts", hour_floor("timestamp")).withColumn(
-        "_hour", F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0), F.lit("UTC"))
-    )
-    rows = rows.withWatermark("_hour", f"{int(max_delay_hours) + 2} hours")
-    return rows.dropDuplicates(["meter_id", "timestamp", "_hour"])
-
-
-def hourly_stream(stream: DataFrame, max_delay_hours: int = 48) -> DataFrame:
-    """Streaming (feeder_id, hour) totals of counting rows."""
-    rows = counting_rows(stream, max_delay_hours)
-    v = F.col("consumption_kwh")
-    return rows.groupBy("feeder_id", "_hour", "hour_ts").agg(
-        F.sum(v).alias("demand_kwh"), F.count(v).cast("long").alias("readings")
-    ).select("feeder_id", "hour_ts", "demand_kwh", "readings")
-
-
-def _upsert_hours(spark: SparkSession, root: str, name: str, updated: DataFrame) -> DataFrame:
-    """Replace the updated (feeder, hour) rows of a small keyed table, published as a new version."""
-    try:
-        current = files.read_published(spark, root, name)
-    except Exception:
-        current = None
-    fresh = updated.withColumn("_new", F.lit(1))
-    both = fresh if current is None else current.withColumn("_new", F.lit(0)).unionByName(fresh)
-    w = Window.partitionBy(*HOURLY_KEY).orderBy(F.col("_new").desc())
-    table = both.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_new")
-    files.publish_version(table, root, name)
-    return files.read_published(spark, root, name)
-
-
-def hourly_demand_stream(stream: DataFrame, out_root: str, checkpoint: str, max_delay_hours: int = 48,
-                         supply_hours: DataFrame | None = None) -> StreamingQuery:
-    """Keep ``out_root/hourly_demand`` current from the stream; with ``supply_hours`` also alerts.
-
-    Each micro-batch carries the hours whose totals changed (update mode);
-    they replace their rows in the hourly table.  With hourly supply given,
-    the alert hours of the feeders touched are recomputed from the hourly
-    table and new ones appended to ``out_root/balance_alerts``.
+    return rows.filter(F.col("received_at") <= F.col("timestamp") + delay).withColumn(
+        "consumption_kwh", nan_to_null("consumption_kwh"))
+
+
+def first_rows(rows: DataFrame) -> DataFrame:
+    """The earliest received row per meter and slot; of equally early ones the largest value."""
+    kwh = F.col("consumption_kwh")
+    order = F.struct("received_at", kwh.isNull(), -kwh, "feeder_id")
+    columns = ["meter_id", "timestamp", "feeder_id", "consumption_kwh", "received_at", "reading_date"]
+    return rows.groupBy("meter_id", "timestamp").agg(F.min_by(F.struct(*columns), order).alias("r")).select("r.*")
+
+
+def hourly_demand_stream(stream: DataFrame, out_root: str, checkpoint: str,
+                         max_delay_hours: int = 48) -> StreamingQuery:
+    """Keep ``out_root/hourly_demand`` equal to the totals of all counting rows that have arrived.
+
+    The first counting row of every slot is kept in a table by date; each
+    micro-batch merges its rows there and recomputes the hours of the dates it
+    touches.  So the result depends neither on the sizes of micro-batches nor
+    on the order of arrival, and no late file is dropped.
     """
+    first_path, hourly_path = f"{out_root}/first_readings", f"{out_root}/hourly_demand"
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
+        for path in (first_path, hourly_path):
+            upsert.finish_replacement(spark, f"{path}-staging")
+        rows = counting_rows(batch, max_delay_hours).filter("meter_id is not null").select(
+            "meter_id", "timestamp", "feeder_id", "consumption_kwh", "received_at",
+            F.to_date("timestamp").alias("reading_date"))
+        dates = [r[0] for r in rows.select("reading_date").distinct().collect()]
+        if not dates:
             return
-        hourly = _upsert_hours(spark, out_root, "hourly_demand", batch)
-        if supply_hours is not None:
-            touched = batch.select("feeder_id").distinct()
-            alerts = balance_alerts(hourly.join(touched, "feeder_id", "left_semi"), supply_hours)
-            path = f"{out_root}/balance_alerts"
-            if files.path_exists(spark, path):
-                alerts = alerts.join(spark.read.parquet(path).select(*HOURLY_KEY), HOURLY_KEY, "left_anti")
-            alerts.write.mode("append").parquet(path)
+        if files.path_exists(spark, first_path):
+            rows = rows.unionByName(spark.read.parquet(first_path).filter(F.col("reading_date").isin(dates)))
+        upsert.replace_partitions(first_rows(rows), first_path, f"{first_path}-staging")
+        kwh = F.col("consumption_kwh")
+        hours = spark.read.parquet(first_path).filter(F.col("reading_date").isin(dates)).groupBy(
+            "reading_date", "feeder_id", hour_floor("timestamp").alias("hour_ts")).agg(
+            F.sum(kwh).alias("demand_kwh"), F.count(kwh).alias("readings"))
+        upsert.replace_partitions(hours, hourly_path, f"{hourly_path}-staging")
+
+    return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_hourly(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.parquet(f"{out_root}/hourly_demand").select(*HOURLY_KEY, "demand_kwh", "readings")
 
-    q = hourly_stream(stream, max_delay_hours).writeStream.outputMode("update").foreachBatch(merge)
-    return q.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def append_alerts(spark: SparkSession, out_root: str, supply_hours: DataFrame, closed_before=None) -> DataFrame:
+    """Add the alerts of closed hours to ``out_root/balance_alerts`` and return the table.
+
+    Hours before ``closed_before`` are closed, all of them where the input has
+    ended (None).  Open hours raise no alert, since their demand still grows.
+    """
+    hours = read_hourly(spark, out_root)
+    if closed_before is not None:
+        hours = hours.filter(F.col("hour_ts") < F.lit(closed_before).cast("timestamp_ntz"))
+    alerts = balance_alerts(hours, supply_hours)
+    path = f"{out_root}/balance_alerts"
+    if files.path_exists(spark, path):
+        alerts = alerts.join(spark.read.parquet(path).select(*HOURLY_KEY), HOURLY_KEY, "left_anti")
+    alerts.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def balance_alerts(hourly: DataFrame, supply_hours: DataFrame, threshold: float = 0.12) -> DataFrame:
@@ -114,7 +134,3 @@ def balance_alerts(hourly: DataFrame, supply_hours: DataFrame, threshold: float
     staged = j.select("feeder_id", "hour_ts", "demand_kwh", "supply_kwh", gap.alias("gap_pct"))
     runs = balance.sustained_breaches(staged, threshold, 2).select(*HOURLY_KEY)
     return staged.join(runs, HOURLY_KEY, "left_semi")
-
-
-def new_checkpoint(root: str, job: str) -> str:
-    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
