@@ -80,11 +80,3 @@ def fill_group_median(
         medians = group_medians(df, group, value)
     out = df.join(broadcast_if_small(medians), group, "left")
     return out.withColumn(value, F.coalesce(F.col(value), F.col("median_kwh"))).drop("median_kwh")
-
-
-def filled_readings(readings: DataFrame) -> DataFrame:
-    """Readings with gaps interpolated per meter, then filled by category median.
-
-    Keeps every readings column; adds ``was_null``.
-    """
-    return fill_group_median(interpolate_gaps(readings))

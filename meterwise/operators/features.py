@@ -100,19 +100,6 @@ def personal_zscore(df, key="meter_id", value="consumption_kwh", out="z_personal
     return df.withColumn(out, (v - F.avg(v).over(p)) / s)
 
 
-def peer_zscore(df, peers=("timestamp", "locality", "category"), value="consumption_kwh", out="z_peer") -> DataFrame:
-    """abs(v - peer median) / peer sd within each (time, locality, category) group.
-
-    One exchange on the peer key; groups are bounded by the meters of one
-    locality and category at one instant.
-    """
-    p = Window.partitionBy(*peers)
-    v = F.col(value)
-    sd = F.stddev_samp(v).over(p)
-    s = F.when(sd.isNull() | (sd == 0), F.lit(0.001)).otherwise(sd)
-    return df.withColumn(out, F.abs(v - F.median(v).over(p)) / s)
-
-
 def detection_features(filled: DataFrame) -> DataFrame:
     """The six detection features per reading, warm-up nulls filled per meter.
 

@@ -23,14 +23,6 @@ def time_split(df: DataFrame, ts: str = "timestamp", days: int = 60) -> DataFram
     return df.withColumn("is_train", F.col(ts) < split_point(df, ts, days))
 
 
-def train_rows(df: DataFrame, ts: str, days: int) -> DataFrame:
-    return df.filter(F.col(ts) < split_point(df, ts, days))
-
-
-def test_rows(df: DataFrame, ts: str, days: int) -> DataFrame:
-    return df.filter(F.col(ts) >= split_point(df, ts, days))
-
-
 def trailing_period(df: DataFrame, ts: str = "timestamp", days: int = 7, key: str | None = "meter_id") -> DataFrame:
     """Rows with ``ts >= anchor - days``, bound included; the anchor is the key's own latest time,
     or the global latest time when ``key`` is None."""

@@ -18,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="meterwise-")
     spark.conf.set("spark.checkpoint.dir", root)
@@ -36,11 +36,6 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, spark: SparkSession, job: str, name: str) -> DataFrame:
-    """Write an intermediate table into this run's folder and continue from the written copy."""
-    return write_parquet(df, f"{run_folder(spark, job)}/{name}")
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the session's checkpoint folder.
 

@@ -148,3 +148,13 @@ def test_global_position_matches_a_full_sort(spark):
     got = {r.id: r.position for r in global_position(df, [F.col("k").desc(), F.col("id").asc()]).collect()}
     want = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_loss_statement_sums_before_dividing(spark):
+    from meterwise.operators.balance import loss_statement
+
+    at = lambda month, hour: dt.datetime(2025, month, 1, hour)
+    rows = [("F01", at(1, 0), 9.0, 10.0), ("F01", at(1, 1), 0.0, 90.0), ("F01", at(2, 0), 3.0, 2.0)]
+    df = spark.createDataFrame(rows, "feeder_id string, hour_ts timestamp_ntz, total_kwh double, supply_kwh double")
+    got = [tuple(r) for r in loss_statement(df).orderBy("month").collect()]
+    assert got == [("F01", dt.date(2025, 1, 1), 2, 100.0, 9.0, 91.0, 91.0), ("F01", dt.date(2025, 2, 1), 1, 2.0, 3.0, -1.0, -50.0)]
