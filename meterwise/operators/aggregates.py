@@ -21,11 +21,18 @@ def hourly_supply(supply: DataFrame) -> DataFrame:
     )
 
 
+def hourly_load(filled: DataFrame) -> DataFrame:
+    """Metered energy per (feeder_id, clock hour); 0 when every value of the hour is missing."""
+    return filled.groupBy("feeder_id", hour_floor("timestamp").alias("hour_ts")).agg(
+        F.coalesce(F.sum("consumption_kwh"), F.lit(0.0)).alias("total_kwh")
+    )
+
+
 def hourly_demand(filled: DataFrame) -> DataFrame:
-    """Metered energy per (feeder_id, clock hour), each reading on its own feeder.
+    """:func:`hourly_load` with the number of distinct ``meters`` that have a row in the hour.
 
-    ``total_kwh`` is 0 when every value of the hour is missing; ``meters``
-    counts distinct meters with a row in the hour.
+    Counting meters moves one row per meter and hour, so jobs that need only
+    the energy use :func:`hourly_load`.
     """
     return (
         filled.groupBy("feeder_id", hour_floor("timestamp").alias("hour_ts"))

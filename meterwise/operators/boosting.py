@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from meterwise.operators.iforest import stable_seed
-from meterwise.runtime import by_key, ensure_workers_can_import
+from meterwise.runtime import by_key, by_key_hash, ensure_workers_can_import
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("feeder_id", T.StringType()),
@@ -216,7 +216,7 @@ def predict(rows: DataFrame, models: DataFrame, features: list[str], key: str =
         return pd.DataFrame({"feeder_id": pdf[key].to_numpy(), "hour_ts": pdf[ts].to_numpy(),
                              "prediction": model.predict(x)})
 
-    left = by_key(rows.select(key, ts, *feats), key).groupBy(key)
-    return left.cogroup(by_key(models, key).groupBy(key)).applyInPandas(
+    left = by_key_hash(rows.select(key, ts, *feats), key).groupBy(key)
+    return left.cogroup(by_key_hash(models, key).groupBy(key)).applyInPandas(
         predict_group, PREDICTION_SCHEMA
     )

@@ -72,11 +72,13 @@ def fill_group_median(
 ) -> DataFrame:
     """Fill remaining nulls with the group's exact median; non-null values stay.
 
+    Medians are computed only for groups that still have a null.
     The median table has one row per group; it is broadcast after its size
     has been checked, so the readings are never shuffled by group (a group
     such as a category can hold a third of all rows).
     """
     if medians is None:
-        medians = group_medians(df, group, value)
+        open_groups = df.filter(F.col(value).isNull()).select(group).distinct()
+        medians = group_medians(df.join(broadcast_if_small(open_groups), group, "left_semi"), group, value)
     out = df.join(broadcast_if_small(medians), group, "left")
     return out.withColumn(value, F.coalesce(F.col(value), F.col("median_kwh"))).drop("median_kwh")

@@ -89,6 +89,22 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
     )
 
 
+def skill_over(backtest: DataFrame, other: DataFrame, suffix: str) -> DataFrame:
+    """Errors of two back-tests over the feeder hours that both have, and the first's improvement in RMSE.
+
+    The errors of ``other`` carry ``suffix`` in their names.
+    """
+    hour = ["feeder_id", "timestamp"]
+    mine = backtest.join(other.select(*hour), hour, "left_semi")
+    theirs = forecast_errors(other.join(backtest.select(*hour), hour, "left_semi"))
+    named = theirs.select("feeder_id", *[F.col(c).alias(f"{c}_{suffix}") for c in ("rmse", "mae", "mape")])
+    hours = mine.groupBy("feeder_id").agg(F.count("*").alias("hours"))
+    gain = 100.0 * (1.0 - F.col("rmse") / F.greatest(F.col(f"rmse_{suffix}"), F.lit(1e-6)))
+    return hours.join(forecast_errors(mine), "feeder_id").join(named, "feeder_id").withColumn(
+        f"improvement_pct_vs_{suffix}", gain
+    )
+
+
 def forecast_skill(backtest: DataFrame) -> DataFrame:
     """The accuracy table: errors, seasonal-baseline RMSE and percentage improvement over it."""
     err = F.col("actual_kwh") - F.col("predicted_kwh")

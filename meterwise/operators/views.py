@@ -130,6 +130,33 @@ def system_overview(window: DataFrame, backtest: DataFrame, margin: float = 1.05
     )
 
 
+def system_overview_aligned(window: DataFrame, slots: DataFrame, backtest: DataFrame,
+                            margin: float = 1.05) -> DataFrame:
+    """System load per window slot against the summed baselines of the same feeders and clock hours.
+
+    ``slots`` tells the observed hour ``hour_ts`` behind each (feeder_id, hour)
+    of the window.  A feeder without a baseline at that clock hour takes the
+    mean of its clock-hour means, a feeder without any takes 0.
+    """
+    per_hour = backtest.groupBy("feeder_id", F.hour("timestamp").alias("clock")).agg(F.avg("baseline_kwh").alias("_b"))
+    per_feeder = per_hour.groupBy("feeder_id").agg(F.avg("_b").alias("_mean"))
+    rows = (
+        window.join(slots.select("feeder_id", "hour", F.hour("hour_ts").alias("clock")), ["feeder_id", "hour"], "left")
+        .join(per_hour, ["feeder_id", "clock"], "left")
+        .join(per_feeder, "feeder_id", "left")
+    )
+    totals = rows.groupBy("hour").agg(
+        F.sum("predicted_kwh").alias("forecast_kwh"), F.sum(F.coalesce("_b", "_mean", F.lit(0.0))).alias("baseline_kwh")
+    )
+    peak = totals.agg(F.max("forecast_kwh")).scalar()
+    return totals.select(
+        F.col("hour").cast("int").alias("hour"),
+        F.bround("forecast_kwh", 3).alias("forecast_kwh"),
+        F.bround("baseline_kwh", 3).alias("baseline_kwh"),
+        F.bround(peak * margin, 3).alias("capacity_reference_kwh"),
+    )
+
+
 def high_risk_feeders(window: DataFrame) -> DataFrame:
     """Feeders whose most frequent window risk is HIGH or CRITICAL, CRITICAL first."""
     modes = window.groupBy("feeder_id").agg(F.mode("risk_level", True).alias("mode_risk"))

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.operators import boosting, detection, forecasting, iforest, selection, views
+from meterwise.operators import aggregates, boosting, detection, evaluation, forecasting, iforest, selection, views
 from meterwise.operators.features import DETECTION_FEATURES, FORECAST_FEATURES
 from meterwise.plans import queries, storage
-from meterwise.plans.tables import DETECTION_TRAIN_DAYS, Inputs
-from meterwise.operators import aggregates, features
+from meterwise.plans.tables import Inputs
 
 
 # ----------------------------------------------------------------------------
@@ -21,7 +20,7 @@ from meterwise.operators import aggregates, features
 def forest_training_rows(t: Inputs) -> DataFrame:
     """First 60 days of detection features, thinned to about 2,500 rows per meter, nulls dropped."""
     train = t.detection_features.filter(
-        F.col("timestamp") < selection.split_point(t.readings, "timestamp", DETECTION_TRAIN_DAYS)
+        F.col("timestamp") < t.detection_split
     )
     return selection.stride_sample(train).dropna(subset=DETECTION_FEATURES)
 
@@ -66,7 +65,7 @@ def explanation_inputs(t: Inputs, flagged: DataFrame) -> tuple[DataFrame, DataFr
     """Explained rows (first 24 of the last 40 null-free rows) and a 32-row background per flagged meter."""
     explained = queries.explained_rows(t).join(flagged, "meter_id", "left_semi")
     train = t.detection_features.filter(
-        F.col("timestamp") < selection.split_point(t.readings, "timestamp", DETECTION_TRAIN_DAYS)
+        F.col("timestamp") < t.detection_split
     ).join(flagged, "meter_id", "left_semi")
     sample = selection.sample_per_key(train, n=80, seed=42)
     background = selection.sample_per_key(sample, n=32, seed=42)
@@ -93,20 +92,39 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     folder = storage.run_folder(spark, "detect_anomalies")
     phi = forest_shapley(t, folder)
-    top = queries.attribution_ranking(phi)
-    results = storage.write_parquet(_forest_results(t, folder, top), f"{folder}/anomaly_results")
+    return _write_results(t, folder, queries.attribution_ranking(phi))
+
+
+def _write_results(t: Inputs, folder: str, attributions: DataFrame) -> DataFrame:
+    results = storage.write_parquet(_forest_results(t, folder, attributions), f"{folder}/anomaly_results")
     summary = queries.anomaly_summary_frame(results, t.truth)
     summary.coalesce(1).write.mode("overwrite").json(f"{folder}/anomaly_summary")
     return results
 
 
+def detect_anomalies_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full detection job with each meter's baseline taken from its real peers.
+
+    The votes stay as they are; peers change the fault type, the deviation and
+    the explanation.  Metrics per fault type are written beside those that the
+    meter's own baseline gives.
+    """
+    t = Inputs(spark, data_dir)
+    folder = storage.run_folder(spark, "detect_anomalies_cohort")
+    top = queries.attribution_ranking(forest_shapley(t, folder))
+    own = evaluation.per_type_metrics(spark.read.parquet(f"{folder}/preliminary_results"), t.truth)
+    results = _write_results(t.with_real_peers(), folder, top)
+    peers = evaluation.per_type_metrics(results, t.truth)
+    both = own.withColumn("baseline", F.lit("own")).unionByName(peers.withColumn("baseline", F.lit("peers")))
+    storage.write_parquet(both, f"{folder}/per_type_metrics")
+    return results
+
+
 # ----------------------------------------------------------------------------
 # Forecasting
 # ----------------------------------------------------------------------------
 def _features(t: Inputs, include_current: bool) -> DataFrame:
-    if include_current:
-        return t.forecast_features
-    return storage.checkpoint(features.forecast_features(t.hourly_demand, t.dominant, include_current=False))
+    return t.forecast_features if include_current else t.earlier_hours_features
 
 
 def boosted_models(t: Inputs, folder: str, include_current: bool = True) -> DataFrame:
@@ -203,8 +221,21 @@ def forecast_demand_no_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast_job(spark, data_dir, False, "forecast_demand_no_leak")
 
 
+def forecast_lag24_no_leak_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better the model without the running hour forecasts than the load of 24 hours before."""
+    t = Inputs(spark, data_dir)
+    folder = storage.run_folder(spark, "forecast_lag24_no_leak_skill")
+    models = boosted_models(t, folder, include_current=False)
+    predicted = storage.write_parquet(model_backtest(t, models, include_current=False), f"{folder}/forecast_results")
+    skill = forecasting.skill_over(predicted, queries.forecast_lag24_frame(t), "lag24")
+    return skill.join(t.dominant.select("feeder_id", "locality"), "feeder_id", "left").select(
+        "feeder_id", "locality", "hours", "rmse", "mae", "mape", "rmse_lag24", "mae_lag24", "mape_lag24",
+        "improvement_pct_vs_lag24")
+
+
 __all__ = [
     "fit_isolation_forests", "score_isolation_forests", "shapley_values", "detect_anomalies",
+    "detect_anomalies_cohort", "forecast_lag24_no_leak_skill",
     "fit_boosted_trees", "backtest_forecast", "operational_window", "model_table_round_trip",
     "forecast_demand", "forecast_demand_no_leak", "views",
 ]

@@ -98,7 +98,7 @@ def hourly_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).hourly_demand
+    return aggregates.hourly_demand(Inputs(spark, data_dir).filled)
 
 
 def energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,30 +136,30 @@ def energy_loss_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     dim = t.roster.withColumn("in_roster", F.lit(True))
-    j = t.readings.select("meter_id").distinct().join(dim, "meter_id", "left")
+    j = t.deliveries.select("meter_id").distinct().join(dim, "meter_id", "left")
     return j.select("meter_id", F.coalesce("in_roster", F.lit(False)).alias("in_roster"),
                     "locality", "feeder_id", "category", "lat", "lon")
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.distinct_members(Inputs(spark, data_dir).readings)
+    return aggregates.distinct_members(Inputs(spark, data_dir).current)
 
 
 def approx_distinct_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.approx_distinct_meters(Inputs(spark, data_dir).readings)
+    return aggregates.approx_distinct_meters(Inputs(spark, data_dir).current)
 
 
 # ----------------------------------------------------------------------------
 # Features
 # ----------------------------------------------------------------------------
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = features.calendar_features(Inputs(spark, data_dir).readings.select("meter_id", "timestamp"))
+    df = features.calendar_features(Inputs(spark, data_dir).slots)
     return df.select("meter_id", "timestamp", "hour_of_day", "hour", "day_of_week", "is_weekend", "month",
                      "day_of_year", "date")
 
 
 def cyclic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = features.cyclic_features(Inputs(spark, data_dir).hourly_demand.select("feeder_id", "hour_ts"))
+    df = features.cyclic_features(Inputs(spark, data_dir).hourly_load.select("feeder_id", "hour_ts"))
     return df.select("feeder_id", "hour_ts", "hour_sin", "hour_cos", "dow_sin", "dow_cos")
 
 
@@ -178,7 +178,7 @@ def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = features.lag_features(Inputs(spark, data_dir).hourly_demand)
+    df = features.lag_features(Inputs(spark, data_dir).hourly_load)
     return df.select("feeder_id", "hour_ts", "lag_1h", "lag_24h", "lag_168h")
 
 
@@ -203,7 +203,7 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Selection
 # ----------------------------------------------------------------------------
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = selection.time_split(Inputs(spark, data_dir).readings.select("meter_id", "timestamp"),
+    df = selection.time_split(Inputs(spark, data_dir).slots,
                               days=DETECTION_TRAIN_DAYS)
     return df.select("meter_id", "timestamp", "is_train")
 
@@ -216,18 +216,18 @@ def trainable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = selection.trailing_period(Inputs(spark, data_dir).readings, days=7, key="meter_id")
+    df = selection.trailing_period(Inputs(spark, data_dir).current, days=7, key="meter_id")
     return df.select("meter_id", "timestamp", "consumption_kwh", "is_anomaly", "anomaly_type")
 
 
 def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = selection.edge_rows(Inputs(spark, data_dir).readings, n=24, side="last")
+    df = selection.edge_rows(Inputs(spark, data_dir).current, n=24, side="last")
     return df.select("meter_id", "timestamp", "consumption_kwh", F.col("pos").cast("int"))
 
 
 def _detection_train(t: Inputs) -> DataFrame:
     f = t.detection_features
-    return f.filter(F.col("timestamp") < selection.split_point(t.readings, "timestamp", DETECTION_TRAIN_DAYS))
+    return f.filter(F.col("timestamp") < t.detection_split)
 
 
 def sample_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def truth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_fault_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.first_fault_label(Inputs(spark, data_dir).readings)
+    return aggregates.first_fault_label(Inputs(spark, data_dir).current)
 
 
 def _aligned(t: Inputs, s1: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
@@ -402,10 +402,10 @@ def attach_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
-    return forecasting.risk_band(t.hourly_demand, t.capacity).select("feeder_id", "hour_ts", "ratio", "risk_level")
+    return forecasting.risk_band(t.hourly_load, t.capacity).select("feeder_id", "hour_ts", "ratio", "risk_level")
 
 
-def _lag24_backtest(t: Inputs) -> DataFrame:
+def forecast_lag24_frame(t: Inputs) -> DataFrame:
     test = t.forecast_features.filter(F.col("hour_ts") >= t.forecast_split)
     return forecasting.lag24_backtest(test, t.capacity, _with_baseline(t))
 
@@ -415,7 +415,7 @@ def _lag24_window(t: Inputs) -> DataFrame:
 
 
 def forecast_lag24(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lag24_backtest(Inputs(spark, data_dir))
+    return forecast_lag24_frame(Inputs(spark, data_dir))
 
 
 def window_lag24(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,11 +423,11 @@ def window_lag24(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.forecast_errors(_lag24_backtest(Inputs(spark, data_dir)))
+    return forecasting.forecast_errors(forecast_lag24_frame(Inputs(spark, data_dir)))
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.forecast_skill(_lag24_backtest(Inputs(spark, data_dir)))
+    return forecasting.forecast_skill(forecast_lag24_frame(Inputs(spark, data_dir)))
 
 
 # ----------------------------------------------------------------------------
@@ -514,7 +514,14 @@ def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
-    return views.system_overview(_lag24_window(t), _lag24_backtest(t))
+    return views.system_overview(_lag24_window(t), forecast_lag24_frame(t))
+
+
+def system_overview_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """System load per window slot beside the baseline of the clock hours that the slot stands for."""
+    t = Inputs(spark, data_dir)
+    return views.system_overview_aligned(_lag24_window(t), forecasting.last_hours(t.forecast_features),
+                                         forecast_lag24_frame(t))
 
 
 def high_risk_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,7 +530,7 @@ def high_risk_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeder_forecast(spark: SparkSession, data_dir: str, feeder_id: str | None = None) -> DataFrame:
     t = Inputs(spark, data_dir)
-    return views.feeder_forecast(_lag24_window(t), forecasting.forecast_skill(_lag24_backtest(t)), feeder_id)
+    return views.feeder_forecast(_lag24_window(t), forecasting.forecast_skill(forecast_lag24_frame(t)), feeder_id)
 
 
 def meter_detail(spark: SparkSession, data_dir: str, meter_id: str | None = None) -> DataFrame:
@@ -583,7 +590,7 @@ def refresh_serving_views(spark: SparkSession, data_dir: str, as_of: dt.datetime
     views_root = views_root or f"{storage.shared_root(spark)}/meterwise/views"
     results = storage.write_parquet(_results(t), f"{folder}/inputs/results")
     window = storage.write_parquet(_lag24_window(t), f"{folder}/inputs/window")
-    backtest = storage.write_parquet(_lag24_backtest(t), f"{folder}/inputs/backtest")
+    backtest = storage.write_parquet(forecast_lag24_frame(t), f"{folder}/inputs/backtest")
     recent = selection.trailing_period(t.readings, days=7, key="meter_id")
     zones = views.zone_summary(window, results)
     built = {
@@ -617,11 +624,11 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.load_profile(Inputs(spark, data_dir).readings)
+    return profiling.load_profile(Inputs(spark, data_dir).current)
 
 
 def load_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.load_heatmap(Inputs(spark, data_dir).readings)
+    return profiling.load_heatmap(Inputs(spark, data_dir).current)
 
 
 def _flagged_confidence(t: Inputs) -> DataFrame:
@@ -649,7 +656,7 @@ def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelling.mask_readings(Inputs(spark, data_dir).readings)
+    return labelling.mask_readings(Inputs(spark, data_dir).current)
 
 
 def derive_supply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ DataFrame reused within one job, so identical sub-plans share exchanges.
 """
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import aggregates, balance, cleaning, detection, features, selection
-from meterwise.plans.storage import checkpoint
+from meterwise.plans.storage import checkpoint, run_folder, write_parquet
 from meterwise.sources import ingest
 
 # Detection trains on the first 60 days; forecasting on the first 75 days.
@@ -28,13 +29,34 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return ingest.read_table(self.spark, self.data_dir, name)
 
+    def reused(self, df: DataFrame, name: str) -> DataFrame:
+        """A table with a row per reading that a job reads several times: written by column, so each reader
+        scans only what it needs."""
+        return write_parquet(df, run_folder(self.spark, name))
+
     # -- clean inputs ---------------------------------------------------------
     # Per-meter and per-feeder tables that several results columns read are
     # checkpointed once per job; they are small next to the readings.
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """Every valid delivery, also superseded ones; enough for questions about meters and times only."""
+        return ingest.split_readings(self.raw("meter_readings"))[0]
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        """Meter and time of every current reading."""
+        return self.deliveries.select("meter_id", "timestamp").distinct()
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """The current readings, not written anywhere: for jobs that read them once."""
+        return ingest.current_readings(self.deliveries)
+
     @cached_property
     def readings(self) -> DataFrame:
-        clean, _ = ingest.ingest_meter_readings(self.raw("meter_readings"))
-        return checkpoint(clean)
+        """The current readings out of the written series, for jobs that read them several times."""
+        measured = F.when(~F.col("was_null"), F.col("consumption_kwh"))
+        return self.interpolated.withColumn("consumption_kwh", measured).drop("was_null")
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -55,15 +77,15 @@ class Inputs:
     # -- cleaned series and rollups ---------------------------------------------
     @cached_property
     def interpolated(self) -> DataFrame:
-        return checkpoint(cleaning.interpolate_gaps(self.readings))
+        return self.reused(cleaning.interpolate_gaps(self.current), "interpolated")
 
     @cached_property
     def filled(self) -> DataFrame:
         return cleaning.fill_group_median(self.interpolated)
 
     @cached_property
-    def hourly_demand(self) -> DataFrame:
-        return checkpoint(aggregates.hourly_demand(self.filled))
+    def hourly_load(self) -> DataFrame:
+        return checkpoint(aggregates.hourly_load(self.filled))
 
     @cached_property
     def hourly_supply(self) -> DataFrame:
@@ -71,7 +93,7 @@ class Inputs:
 
     @cached_property
     def balance(self) -> DataFrame:
-        return balance.energy_balance(self.hourly_demand, self.hourly_supply)
+        return balance.energy_balance(self.hourly_load, self.hourly_supply)
 
     @cached_property
     def breaches(self) -> DataFrame:
@@ -84,7 +106,11 @@ class Inputs:
     # -- detection --------------------------------------------------------------
     @cached_property
     def detection_features(self) -> DataFrame:
-        return checkpoint(features.detection_features(self.filled))
+        return self.reused(features.detection_features(self.filled), "detection_features")
+
+    @cached_property
+    def detection_split(self) -> F.Column:
+        return selection.split_point(self.deliveries, "timestamp", DETECTION_TRAIN_DAYS)
 
     @cached_property
     def zscore_alerts(self) -> DataFrame:
@@ -114,6 +140,12 @@ class Inputs:
     def peer(self) -> DataFrame:
         return checkpoint(aggregates.peer_baseline(self.filled))
 
+    def with_real_peers(self) -> Inputs:
+        """The same inputs, each meter compared with the other meters of its locality and category."""
+        other = copy.copy(self)
+        other.peer = checkpoint(aggregates.peer_baseline_cohort(self.filled))
+        return other
+
     @cached_property
     def drop(self) -> DataFrame:
         return checkpoint(detection.level_drop(self.filled))
@@ -125,19 +157,24 @@ class Inputs:
 
     @cached_property
     def forecast_features(self) -> DataFrame:
-        return checkpoint(features.forecast_features(self.hourly_demand, self.dominant))
+        return checkpoint(features.forecast_features(self.hourly_load, self.dominant))
+
+    @cached_property
+    def earlier_hours_features(self) -> DataFrame:
+        """Forecast features whose rolling values end at the previous hour."""
+        return checkpoint(features.forecast_features(self.hourly_load, self.dominant, include_current=False))
 
     @cached_property
     def forecast_split(self) -> F.Column:
-        return selection.split_point(self.hourly_demand, "hour_ts", FORECAST_TRAIN_DAYS)
+        return selection.split_point(self.hourly_load, "hour_ts", FORECAST_TRAIN_DAYS)
 
     @cached_property
     def train_hourly(self) -> DataFrame:
-        return self.hourly_demand.filter(F.col("hour_ts") < self.forecast_split)
+        return self.hourly_load.filter(F.col("hour_ts") < self.forecast_split)
 
     @cached_property
     def test_hourly(self) -> DataFrame:
-        return self.hourly_demand.filter(F.col("hour_ts") >= self.forecast_split)
+        return self.hourly_load.filter(F.col("hour_ts") >= self.forecast_split)
 
     @cached_property
     def capacity(self) -> DataFrame:

@@ -55,7 +55,15 @@ def by_key(df, key: str):
     tasks; an explicit partition count is left as it is.  Range bounds
     spread the keys evenly over the tasks, where hashing a few dozen keys
     would pile several onto one task.  The following ``groupBy(key)``
-    reuses this partitioning.
+    reuses this partitioning; a cogroup needs :func:`by_key_hash`.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(parts, key)
+    return df.repartitionByRange(_partitions(df), key)
+
+
+def by_key_hash(df, key: str):
+    """Hash-partition ``df`` by ``key``, for both sides of a cogroup, which then moves no row again."""
+    return df.repartition(_partitions(df), key)
+
+
+def _partitions(df) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
