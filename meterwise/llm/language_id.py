@@ -25,6 +25,8 @@ SEED = 7
 SYMBOLS = 64
 # Sample texts are scaled to this length before they are summed, so sums are whole numbers in any order.
 SCALE = 1_000_000
+# Candidates beyond twice the sample, so that small samples are filled too.
+SLACK = 100
 
 
 @cache
@@ -100,9 +102,14 @@ def learn_languages(labelled: DataFrame, sample: int = 400, id_col: str = "doc_i
     """
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.filter("text is not null and lang is not null")
+    # Only ids whose hash lies below about twice the needed share are ranked, so a frequent language fills no task.
+    ids = rows.select("doc_id", "lang")
+    sizes = ids.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-              .filter(F.col("n") <= sample).select("doc_id", "lang").distinct())
+    chosen = (ids.join(F.broadcast(sizes), "lang").filter(place * F.col("ids") <= 2 * sample + SLACK)
+              .select("doc_id", "lang").distinct().withColumn("n", F.row_number().over(order))
+              .filter(F.col("n") <= sample).select("doc_id", "lang"))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
