@@ -208,8 +208,9 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, gram: int = GRAM, most
     anchors = saved(cuts.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("body") != F.max("body")).alias("mixed")).filter("n > 1").drop("n"), "anchors")
     shared = saved(cuts.join(anchors, "anchor"), "shared_segments")
-    kinds = shared.filter("mixed").groupBy("anchor", "body").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
+    # Written as well: a segment with very many copies is split in the same way.
+    kinds = saved(shared.filter("mixed").groupBy("anchor", "body").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one")), "segment_kinds")
     copied = shared.filter("mixed").join(kinds.filter("n > 1").select("anchor", "body"), ["anchor", "body"], "left_semi")
     whole = shared.filter("not mixed").unionByName(copied).select("key", "first", "last")
 
@@ -224,7 +225,7 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH, gram: int = GRAM, most
     spans = "key long, first long, last long"
     sorted_spans = texts.filter("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, spans)
     starts = saved(texts.filter("crowded").mapInPandas(digests, "key long, first long, digest binary"), "string_digests")
-    twice = starts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
+    twice = saved(starts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest"), "common_digests")
     counted = starts.join(twice, "digest", "left_semi").select("key", "first", F.col("first").alias("last"))
     return whole.union(sorted_spans).union(counted)
 
