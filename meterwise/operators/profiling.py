@@ -59,19 +59,10 @@ def load_profile(readings: DataFrame) -> DataFrame:
         F.hour("timestamp").alias("hour"), weekday("timestamp").alias("day_of_week"),
         F.to_date("timestamp").alias("date"), v,
     )
-    keyed.createOrReplaceTempView("_load_profile_input")
-    spark = readings.sparkSession
-    out = spark.sql(
-        """
-        SELECT CASE WHEN grouping(hour) = 0 THEN 'hour'
-                    WHEN grouping(day_of_week) = 0 THEN 'day_of_week'
-                    ELSE 'date' END AS grouping,
-               hour, day_of_week, date,
-               avg(consumption_kwh) AS mean_kwh,
-               count(consumption_kwh) AS readings
-        FROM _load_profile_input
-        GROUP BY GROUPING SETS ((hour), (day_of_week), (date))
-        """
+    out = keyed.groupingSets([["hour"], ["day_of_week"], ["date"]], "hour", "day_of_week", "date").agg(
+        F.when(F.grouping("hour") == 0, "hour").when(F.grouping("day_of_week") == 0, "day_of_week")
+        .otherwise("date").alias("grouping"),
+        F.avg("consumption_kwh").alias("mean_kwh"), F.count("consumption_kwh").alias("readings"),
     )
     return out.select("grouping", F.col("hour").cast("int"), F.col("day_of_week").cast("int"), "date",
                       "mean_kwh", F.col("readings").cast("long"))
