@@ -7,7 +7,7 @@ can trust.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
@@ -60,25 +60,12 @@ def current_row_key() -> F.Column:
 def current_readings(valid: DataFrame) -> DataFrame:
     """Keep the current delivery of every (meter_id, timestamp).
 
-    Exact copies are collapsed first by a distinct whose partial aggregation
-    runs map-side, so even a row copied into a large share of all rows
-    crosses the exchange once per task.  The remaining deliveries of a key
-    (re-deliveries and corrections, a handful at most) are ranked in one
-    window partitioned by meter and ordered by time, the partitioning and
-    order every per-meter window downstream shares.
+    One aggregate that is reduced map-side, so readings are moved once, and
+    even a row copied into a large share of all rows crosses the exchange
+    only once per task.
     """
-    kwh = F.col("consumption_kwh")
-    w = Window.partitionBy("meter_id").orderBy(
-        F.col("timestamp"), F.col("received_at").desc_nulls_last(), kwh.isNotNull().desc(), kwh.desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in ("locality", "feeder_id", "category", "is_anomaly", "anomaly_type")],
-    )
-    prev = F.lag("timestamp").over(w)
-    return (
-        valid.select(*READING_COLUMNS).distinct()
-        .withColumn("_prev", prev)
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("timestamp")))
-        .drop("_prev")
-    )
+    best = valid.groupBy("meter_id", "timestamp").agg(F.max(current_row_key()).alias("_row"))
+    return best.select("meter_id", "timestamp", "_row.*").select(*READING_COLUMNS)
 
 
 def ingest_meter_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -31,6 +31,10 @@ def test_jobs_on_times_scan_only_keys(spark, small, job):
     assert "consumption_kwh" not in plan and "received_at" not in plan
 
 
+def test_ingest_moves_readings_once(spark, small):
+    assert _plan(Inputs(spark, small).current).count("Exchange ") == 1
+
+
 def test_balance_rollup_counts_no_meters(spark):
     filled = spark.createDataFrame([], "feeder_id string, meter_id string, timestamp timestamp_ntz, consumption_kwh double")
     assert _plan(aggregates.hourly_load(filled)).count("Exchange ") == 1
