@@ -3,7 +3,8 @@
 Winnowing picks the smallest line hash of every window of ``run`` lines, so
 any two equal runs pick the same line.  Only runs around lines picked more
 than once are looked at: each is extended to both sides and compared with the
-earliest equal run.
+earliest equal run.  A long line is a run of its own, so a passage without line
+breaks is found whatever stands around it.
 """
 from __future__ import annotations
 
@@ -14,6 +15,10 @@ from meterwise.llm.common import saved
 
 # Shortest run of lines that counts as repeated.
 RUN = 2
+# A line with more words than this is a run by itself.
+LONG = 50
+# Scripts that put no space between words; each of their letters counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def _numbered(text):
@@ -22,25 +27,36 @@ def _numbered(text):
     return F.filter(lines, lambda x: F.length(F.regexp_replace(x["line"], r"\s+", "")) > 0)
 
 
-def repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _is_long(line, words: int):
+    """Whether a line has more than ``words`` words; it is read no further than that."""
+    return line.rlike(rf"^\s*+(?:(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)\s*+){{{words + 1}}}")
+
+
+def repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text",
+                   long: int = LONG) -> DataFrame:
     """``doc_id, lines``: numbers of the lines that lie in a run seen earlier; other documents have no row.
 
     Earlier means a smaller id (null first) or, in one document, a smaller line number.
     """
     lines = docs.select(F.col(id_col).alias("doc_id"), _numbered(F.col(text_col)).alias("lines")).filter(
-        F.size("lines") >= run)
+        F.size("lines") > 0)
     hashed = F.transform("lines", lambda x, i: F.struct(F.xxhash64(x["line"]).alias("hash"), i.alias("at")))
-    windows = F.transform(F.sequence(F.lit(1), F.size("hashes") - run + 1),
-                          lambda i: F.array_min(F.slice("hashes", i, run)))
-    picked = lines.withColumn("hashes", hashed).select(
-        "doc_id", "lines", F.explode(F.array_distinct(windows)).alias("pick"))
+    full = F.slice(F.sequence(F.lit(1), F.size("hashes")), 1, F.greatest(F.size("hashes") - run + 1, F.lit(0)))
+    windows = F.array_distinct(F.transform(full, lambda i: F.array_min(F.slice("hashes", i, run))))
+    # Long lines have hashes of their own kind, so that one is shared only with an equal long line.
+    alone = F.filter(F.transform("lines", lambda x, i: F.struct(
+        F.when(_is_long(x["line"], long), F.xxhash64(x["line"], F.lit(1))).alias("hash"), i.alias("at"), F.lit(1).alias("run"))),
+        lambda p: p["hash"].isNotNull())
+    picks = F.concat(F.transform(windows, lambda p: F.struct(p["hash"].alias("hash"), p["at"].alias("at"), F.lit(run).alias("run"))), alone)
+    picked = lines.withColumn("hashes", hashed).select("doc_id", "lines", F.explode(picks).alias("pick"))
     # The runs that hold a picked line, first to last; blank lines between them do not matter.
-    starts = F.sequence(F.greatest(F.col("pick.at") - run + 1, F.lit(0)), F.least(F.col("pick.at"), F.size("lines") - run))
+    size = F.col("pick.run")
+    starts = F.sequence(F.greatest(F.col("pick.at") - size + 1, F.lit(0)), F.least(F.col("pick.at"), F.size("lines") - size))
     around = saved(picked.select(
         "doc_id", F.col("pick.hash").alias("hash"),
         F.explode(F.transform(starts, lambda s: F.struct(
-            F.md5(F.array_join(F.transform(F.slice("lines", s + 1, run), lambda x: x["line"]), "\n").cast("binary")).alias("run"),
-            F.transform(F.slice("lines", s + 1, run), lambda x: x["n"]).alias("numbers")))).alias("r"),
+            F.md5(F.array_join(F.transform(F.slice("lines", s + 1, size), lambda x: x["line"]), "\n").cast("binary")).alias("run"),
+            F.transform(F.slice("lines", s + 1, size), lambda x: x["n"]).alias("numbers")))).alias("r"),
     ).select("doc_id", "hash", "r.run", "r.numbers"), "line_runs")
     # Both small tables are written, so that the joins can split a line that is very common.
     shared = saved(around.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"), "shared_lines")
@@ -50,16 +66,18 @@ def repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text
     return later.select("doc_id", F.explode("numbers").alias("n")).groupBy("doc_id").agg(F.collect_set("n").alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text",
+                        long: int = LONG) -> DataFrame:
     """One row per input row: ``doc_id, n_lines, n_removed, text`` with the later repeated runs left out.
 
+    A run is ``run`` lines in a row, or one line of more than ``long`` words.
     Lines are equal when they are so without spaces at their ends.  Blank
     lines always stay and are no part of a run.  A null text stays null, with
     one line.  Repeated rows are one document and get the same result; an
     empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    gone = repeated_lines(rows, run).select(F.col("doc_id").alias("gone_id"), F.col("lines").alias("gone"))
+    gone = repeated_lines(rows, run, long=long).select(F.col("doc_id").alias("gone_id"), F.col("lines").alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i))
     return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left").select(
         "doc_id",

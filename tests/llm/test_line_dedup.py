@@ -36,3 +36,14 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.text) for r in drop_repeated_lines(df).collect()), key=str)
     assert got == sorted([(None, "a\nb\nc"), (1, ""), (1, ""), (2, "")], key=str)
     assert drop_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_long_line_is_a_run_by_itself(spark):
+    passage = " ".join(f"w{i}" for i in range(51))
+    short = " ".join(f"w{i}" for i in range(50))
+    unspaced = "\u6c34" * 51
+    docs = {1: f"a\n{passage}\nb", 2: f"c\n {passage}\nd", 3: passage, 4: f"{short}\ne", 5: f"{short}\nf", 6: short,
+            7: unspaced, 8: f"g\n\n{unspaced}", 9: f"h\n{passage}\ni\n{passage}"}
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.text) for r in drop_repeated_lines(df).collect()}
+    assert got == {i: (0, t) for i, t in docs.items()} | {2: (1, "c\nd"), 3: (1, ""), 8: (1, "g\n"), 9: (2, "h\ni")}
