@@ -27,8 +27,14 @@ def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language is recognised; those without any letter go."""
-    return docs.filter(language_of(F.col("text"), learn_languages(docs))["lang_pred"] != UNKNOWN)
+    """Documents in which a language is recognised; those without any letter go.
+
+    Where no document tells its language there is none to recognise, and every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return docs.filter(language_of(F.col("text"), model)["lang_pred"] != UNKNOWN)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,3 +31,10 @@ def test_stages_take_odd_rows(spark, small):
     assert sorted((r.text for r in rows.collect())) == ["other text", "same text"]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small).collect() == []
+
+
+def test_unlabelled_documents_stay(spark, small):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "\u6c34", None), (3, "12 + 3", None), (4, None, None), (5, "", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
