@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from meterwise.llm.common import saved, table
 from meterwise.llm.decontaminate import contaminated
@@ -20,10 +21,18 @@ from meterwise.llm.simhash import near_duplicates
 SHINGLE, RADIUS = 3, 2
 
 
-def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents with (``left_semi``) or without (``left_anti``) their id in ``ids``; a null id is an id like others."""
-    chosen = ids.select(F.xxhash64("doc_id").alias("_id"))
-    return docs.withColumn("_id", F.xxhash64("doc_id")).join(chosen, "_id", how)
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Documents with a ``_key``: their id, or for rows without one a hash of the row that sorts behind usual ids."""
+    row = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+    behind = F.shiftrightunsigned(row, 2) + F.lit(1 << 62)
+    if isinstance(docs.schema["doc_id"].dataType, StringType):
+        behind = F.concat(F.lit("\U0010ffff"), behind.cast("string"))
+    return docs.withColumn("_key", F.coalesce("doc_id", behind))
+
+
+def _matching(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Documents with (``left_semi``) or without (``left_anti``) their key among the ids of ``found``."""
+    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,20 +48,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that is identical without white space; repeated rows count once."""
-    kept = _matching(docs, equal_texts(docs).filter("kept"), "left_semi")
+    keyed = _with_key(docs)
+    kept = _matching(keyed, equal_texts(keyed, "_key").filter("kept"), "left_semi")
     return kept.distinct().select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, SHINGLE, RADIUS)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _matching(docs, first, "left_semi").select(docs.columns)
+    keyed = _with_key(docs)
+    first = near_duplicates(keyed, SHINGLE, RADIUS, "_key").filter("doc_id = component_id")
+    return _matching(keyed, first, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _matching(docs, contaminated(docs, table(spark, data_dir, "benchmark")), "left_anti").select(docs.columns)
+    keyed = _with_key(docs)
+    leaks = contaminated(keyed, table(spark, data_dir, "benchmark"), id_col="_key")
+    return _matching(keyed, leaks, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

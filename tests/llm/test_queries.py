@@ -1,4 +1,7 @@
 """The corpus queries and the pipeline over the given tables, and what must hold between their results."""
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from meterwise.llm import queries
 from meterwise.llm.common import table
@@ -38,3 +41,19 @@ def test_unlabelled_documents_stay(spark, small):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, small)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_rows_without_id_are_judged_each(spark, small, kind):
+    item = table(spark, small, "benchmark").filter("length(text) > 60").first().text
+    one = "the river runs past the old mill and turns north behind the church"
+    docs = spark.createDataFrame(
+        [(None, item, "a"), (None, "a clean text of its own", "a"), (None, one, "a"), (None, one.replace(" ", "  "), "a"),
+         (None, one, "b"), (None, one.upper() + " ", "a"), (7, "another text with an id", "a"), (None, "Another text  with an id", "a"),
+         (None, "another text with an id", "a")],
+        "doc_id long, text string, source string").withColumn("doc_id", F.col("doc_id").cast(kind))
+    rows = docs
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks):
+        rows = stage(spark, rows, small)
+    got = sorted((str(r.doc_id), " ".join(r.text.lower().split())) for r in rows.collect())
+    assert got == [("7", "another text with an id"), ("None", "a clean text of its own"), ("None", one)]
