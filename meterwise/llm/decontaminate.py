@@ -4,8 +4,10 @@ Words are the letters of the edit distance.  A passage within the allowed
 edits shares three words in a row with its item, which gives the window of
 the item's size to look at.  The CGK embedding, a random walk over the words,
 turns few edits into few differing places; windows that agree with the item
-in some random sample of places are candidates, and only those are compared
-by exact edit distance.
+in some random sample of places are candidates.  The longer an item, the more
+of its edited copies the samples miss, so windows that share as many runs of
+three words with the item as the allowed edits must leave are candidates too.
+Only candidates are compared by exact edit distance.
 """
 from __future__ import annotations
 
@@ -128,14 +130,19 @@ class ItemIndex:
         text, item, start = np.concatenate(found).T
         pad = int(self.sizes.max(initial=1))
         spread = len(flat) + pad
-        _, first = np.unique((text * len(self.items) + item) * spread + start + pad, return_index=True)
+        places, first, runs = np.unique((text * len(self.items) + item) * spread + start + pad,
+                                        return_index=True, return_counts=True)
         text, item, start = text[first], item[first], start[first]
+        # An edit breaks at most three runs of an item and moves those behind it by one place.
+        most, upto = self.edits[item], np.cumsum(np.r_[0, runs])
+        shared = upto[np.searchsorted(places, places + most, "right")] - upto[np.searchsorted(places, places - most)]
+        enough = shared >= self.sizes[item] - 2 - 3 * most
         begins = ends - sizes
         best: dict[tuple[int, int], int] = {}
         rows = max(BLOCK // (pad + 1), 1)
         for at in range(0, len(text), rows):
             part = slice(at, at + rows)
-            near = self.collide(flat, begins[text[part]], ends[text[part]], item[part], start[part])
+            near = enough[part] | self.collide(flat, begins[text[part]], ends[text[part]], item[part], start[part])
             for t, n, s in zip(text[part][near].tolist(), item[part][near].tolist(), start[part][near].tolist()):
                 most = int(self.edits[n])
                 if best.get((t, n), most + 1) > 0:

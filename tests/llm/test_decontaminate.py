@@ -1,7 +1,7 @@
 """Planted benchmark items, whole and edited up to the limit, in made-up documents."""
 import random
 
-from meterwise.llm.decontaminate import contaminated, edit_distance, most_edits
+from meterwise.llm.decontaminate import ItemIndex, contaminated, edit_distance, most_edits
 
 
 def test_edit_distance_matches_dynamic_programme():
@@ -46,6 +46,16 @@ def test_recall_of_edited_items(spark):
     assert all(r.similarity >= 0.8 for r in got) and not found - planted
 
 
+def test_long_items_are_found_at_the_edit_limit():
+    rnd = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    items = [rnd.choices(vocabulary, k=n) for n in (60, 100, 200, 400, 600) for _ in range(8)]
+    texts = [" ".join(rnd.choices(vocabulary, k=50) + edited(w, most_edits(len(w), 0.8), rnd, vocabulary) + rnd.choices(vocabulary, k=50))
+             for w in items]
+    index = ItemIndex([(i, " ".join(w)) for i, w in enumerate(items)], 0.8)
+    assert {(t, n) for t, n, _ in index.search(texts)} == {(i, i) for i in range(len(items))}
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven"
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ".."), (None, "short item")], "item_id long, text string")
