@@ -12,6 +12,9 @@ from meterwise.llm import (
     licences,
     line_dedup,
     packing,
+    phrases,
+    quality,
+    ranked_search,
     repeated_bytes,
     simhash,
     url_rules,
@@ -105,3 +108,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that stand together most against chance."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def benchmark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest in wording to each benchmark item."""
+    return ranked_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are good enough to learn from, and the statistics that decide."""
+    judged = quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
