@@ -72,11 +72,6 @@ class Profiler:
         return total
 
 
-@cache
-def _profiler() -> Profiler:
-    return Profiler()
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Language names with one unit vector each."""
@@ -84,8 +79,8 @@ class LanguageModel:
     languages: tuple[str, ...]
     vectors: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        v = _profiler().vector(text)
+    def predict(self, text: str | None, profiler: Profiler) -> tuple[str, float]:
+        v = profiler.vector(text)
         if v is None or not self.languages:
             return UNKNOWN, 0.0
         cosines = self.vectors @ v / max(float(np.linalg.norm(v)), 1e-9)
@@ -113,9 +108,10 @@ def learn_languages(labelled: DataFrame, sample: int = 400, id_col: str = "doc_i
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
+        profiler = Profiler()
         for b in batches:
             for lang, text in zip(b["lang"], b["text"]):
-                v = _profiler().vector(text)
+                v = profiler.vector(text)
                 if v is not None:
                     unit = np.rint(v * (SCALE / max(float(np.linalg.norm(v)), 1e-9))).astype(np.int64)
                     totals[lang] = totals.get(lang, 0) + unit
@@ -136,8 +132,10 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """``lang_pred, score`` of a text as a struct; ``und`` with score 0 if it is null or has no letter."""
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        profiler = Profiler()  # its run vectors are let go with the task
+        for texts in batches:
+            yield pd.DataFrame([model.predict(t, profiler) for t in texts], columns=["lang_pred", "score"])
 
     return predict(text)
 

@@ -28,6 +28,8 @@ MIN_PIECE = 32
 END_ID = 2
 # Pieces of unfinished sequences that one task merges.
 MERGE_ROWS = 4000
+# Pieces of full sequences that a task holds before it hands them on.
+HELD = 1000
 PIECE = "doc_id {}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -110,8 +112,11 @@ def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
             for at, ids in tokens.encode(batch.column(1)):
                 ids = np.append(ids, END_ID)
                 packer.add(doc_ids[at], 0, ids, len(ids))
-            yield from to_arrow(packer.closed, False)
-            packer.closed = []
+                if len(packer.closed) >= HELD:
+                    yield from to_arrow(packer.closed, False)
+                    packer.closed = []
+        tokens.clear()
+        yield from to_arrow(packer.closed, False)
         yield from to_arrow([p for pieces in packer.pieces.values() for p in pieces], True)
 
     def to_arrow(pieces: list[tuple], keep_ids: bool) -> Iterator[pa.RecordBatch]:

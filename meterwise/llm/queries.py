@@ -48,11 +48,12 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is covered by strings of 400 bytes that also start elsewhere."""
+    """How much of each document is covered by strings of 400 bytes that also start elsewhere, and the text left without them."""
     kept = repeated_bytes.drop_repeated_bytes(table(spark, data_dir, "documents"))
     return kept.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr("make_valid_utf8(cast(kept as string))").alias("text"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

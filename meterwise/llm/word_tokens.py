@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 # Stored words; the store starts afresh beyond it.
 MOST_WORDS = 400_000
-# Bytes of text handled at once.
-BLOCK = 3 << 20
+# Bytes of text handled at once, and new words tokenised at once.
+BLOCK, NEW = 3 << 20, 16_000
 PUNCTUATION = ".,!?;:"
 
 
@@ -26,10 +26,21 @@ class WordTokenizer:
 
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
+        self.normalizer = self.model.normalizer
+        apart = [i for w in ("to", "see.", "A", "\u00e9t\u00e9") for i in self._ids(w)]
+        if self._ids(" to  see. A\n\u00e9t\u00e9 ") != apart:
+            raise ValueError(f"{path} does not tokenise words one by one")
         vocabulary = self.model.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self._clear()
+        self.clear()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.model.encode(text, add_special_tokens=False).ids
+
+    def _is_letters(self, word: str) -> bool:
+        """Whether a word has nothing but letters, also in the form that the tokenizer gives it."""
+        return word.isalpha() and (word.isascii() or self.normalizer is None or self.normalizer.normalize_str(word).isalpha())
 
     @staticmethod
     @cache
@@ -37,7 +48,8 @@ class WordTokenizer:
         """The worker's tokenizer for a file, kept between tasks."""
         return WordTokenizer(path)
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget the stored words, so that an idle worker holds little memory."""
         self.place: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint16 if len(self.ends_word) <= 1 << 16 else np.uint32)
         self.used = 0
@@ -56,15 +68,16 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Tokenise words that are not stored yet."""
-        plain = [w for w in words if w.isalpha()]
-        if plain:  # many at once: a run of letters ends with the id that ends a word
-            joined = [" ".join(plain[i:i + 2000]) for i in range(0, len(plain), 2000)]
+        plain = [w for w in words if self._is_letters(w)]
+        # Many at once: a run of letters ends with the id that ends a word.
+        joined = [" ".join(plain[i:i + 2000]) for i in range(0, len(plain), 2000)]
+        if joined:
             ids = np.concatenate([np.array(e.ids, np.int64) for e in
                                   self.model.encode_batch_fast(joined, add_special_tokens=False)])
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(plain):
                 self._store(plain, ids, np.diff(ends, prepend=0))
-                words = [w for w in words if not w.isalpha()]
+                words = [w for w in words if w not in self.place]
         if words:
             each = [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
             self._store(words, np.array([i for ids in each for i in ids], np.int64),
@@ -77,11 +90,12 @@ class WordTokenizer:
         for i, w in enumerate(words):
             if w not in place and w[-1] in PUNCTUATION:
                 head = w.rstrip(PUNCTUATION)
-                if head.isalpha():
+                if self._is_letters(head):
                     heads[i], tails[i] = head, w[len(head):]
         new = [w for w in {*heads, *tails} if w and w not in place]
-        if new:
-            self._learn(sorted(new))
+        new.sort()
+        for at in range(0, len(new), NEW):
+            self._learn(new[at:at + NEW])
         return (np.fromiter(map(place.__getitem__, heads), np.int64, len(heads)),
                 np.fromiter((place[t] if t else -1 for t in tails), np.int64, len(tails)))
 
@@ -96,7 +110,7 @@ class WordTokenizer:
 
     def _encode_block(self, first: int, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         if len(self.place) > MOST_WORDS:
-            self._clear()
+            self.clear()
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         words = split.flatten()
         filled = pc.not_equal(words, "")

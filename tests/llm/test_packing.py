@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from meterwise.llm.packing import LENGTH, pack
@@ -27,6 +28,22 @@ def test_word_store_matches_tokenizer():
     assert got == plain_ids(ODD * 2)
 
 
+def test_random_unicode_matches_tokenizer():
+    """Made-up strings of letters, marks and punctuation from many scripts."""
+    rnd = random.Random(4)
+    letters = "aBzİıßéÅΣσǅﬁ½ªʰ漢か한ไทยकि\u0307\u0301\u00a0\u3000\u200b·'-"
+    texts = ["BİTTİ.", "İ!", "ﬁ?", "ªb,"] + [
+        "".join(rnd.choices(letters + "   .,!?;:", k=rnd.randrange(1, 30))) for _ in range(8000)] + [
+        chr(rnd.choice([rnd.randrange(0x20, 0x3000), rnd.randrange(0x3000, 0xD800), rnd.randrange(0x10000, 0x11000)])) + "x. y" for _ in range(8000)]
+    got = [ids.tolist() for _, ids in WordTokenizer(PATH).encode(pa.array(texts, pa.string()))]
+    assert [t for t, a, b in zip(texts, got, plain_ids(texts)) if a != b] == []
+
+
+def test_tokenizers_that_join_words_are_refused():
+    with pytest.raises(ValueError, match="one by one"):
+        WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_round_trip(spark):
     rnd = random.Random(1)
     texts = ODD + [" ".join(rnd.choices(["one", "two,", "Three", "4th"], k=rnd.choice([5, 300, 3000, 9000]))) for _ in range(120)]
