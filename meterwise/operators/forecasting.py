@@ -25,6 +25,15 @@ def attach_baseline(test: DataFrame, baseline: DataFrame) -> DataFrame:
     ).drop("_h", "_d", "_b")
 
 
+def attach_baseline_to(hours: DataFrame, baseline: DataFrame, test: DataFrame) -> DataFrame:
+    """Seasonal baseline of hours whose load is not known; a miss falls back to the feeder's mean load in ``test``."""
+    b = baseline.select("feeder_id", F.col("hour_of_day").alias("_h"), F.col("day_of_week").alias("_d"), F.col("baseline_kwh").alias("_b"))
+    mean = test.groupBy("feeder_id").agg(F.avg("total_kwh").alias("_mean"))
+    keyed = hours.withColumn("_h", F.hour("hour_ts")).withColumn("_d", weekday("hour_ts"))
+    return keyed.join(b, ["feeder_id", "_h", "_d"], "left").join(mean, "feeder_id", "left").withColumn(
+        "baseline_kwh", F.coalesce("_b", "_mean")).drop("_h", "_d", "_b", "_mean")
+
+
 def risk_band(hourly: DataFrame, capacity: DataFrame, load: str = "total_kwh") -> DataFrame:
     """Ratio of load to capacity and its grade; a feeder without capacity counts as 0."""
     j = hourly.join(capacity, "feeder_id", "left")

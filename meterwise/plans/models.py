@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.operators import aggregates, boosting, detection, evaluation, forecasting, iforest, selection, views
+from meterwise.functions.columns import risk_level_for
+from meterwise.operators import (
+    aggregates,
+    balance,
+    boosting,
+    day_ahead,
+    detection,
+    evaluation,
+    forecasting,
+    iforest,
+    selection,
+    tuning,
+    views,
+)
 from meterwise.operators.features import DETECTION_FEATURES, FORECAST_FEATURES
 from meterwise.plans import queries, storage
 from meterwise.plans.tables import Inputs
@@ -120,6 +133,29 @@ def detect_anomalies_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+# Thresholds compared for the recent-alert, peer-deviation and feeder-loss votes.
+ALERT_RATES, PEER_ZS, FEEDER_GAPS = (0.04, 0.08, 0.12), (2.0, 2.5, 3.0), (0.08, 0.12, 0.16)
+
+
+def vote_levels(t: Inputs, alerts: DataFrame) -> DataFrame:
+    """One row per roster meter: the level up to which each of its votes holds, and its true fault."""
+    feeders = balance.first_feeder(t.readings).join(
+        tuning.feeder_level(t.balance).withColumnRenamed("feeder_id", "first_feeder"), "first_feeder")
+    levels = t.truth.select("meter_id", "truth")
+    for table, level in ((detection.recent_alert_vote(alerts), "alert_rate"), (tuning.peer_level(t.peer_z), "peer_level"),
+                         (feeders, "feeder_level")):
+        levels = levels.join(table.select("meter_id", level), "meter_id", "left")
+    return levels
+
+
+def tune_detection_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection quality against the known faults for each combination of the three vote thresholds."""
+    t = Inputs(spark, data_dir)
+    folder = storage.run_folder(spark, "tune_detection_thresholds")
+    levels = storage.write_parquet(vote_levels(t, forest_alerts(t, folder)), f"{folder}/vote_levels")
+    return tuning.threshold_table(spark, levels, ALERT_RATES, PEER_ZS, FEEDER_GAPS)
+
+
 # ----------------------------------------------------------------------------
 # Forecasting
 # ----------------------------------------------------------------------------
@@ -233,9 +269,47 @@ def forecast_lag24_no_leak_skill(spark: SparkSession, data_dir: str) -> DataFram
         "improvement_pct_vs_lag24")
 
 
+def day_ahead_accuracy(t: Inputs) -> DataFrame:
+    """The accuracy table over the test days, each forecast from hours before its own midnight by a model of the training days."""
+    midnight = F.lit("2000-01-01").cast("timestamp_ntz")
+    inputs = storage.write_parquet(day_ahead.day_ahead_inputs(t.hourly_load, midnight), storage.run_folder(t.spark, "day_ahead_inputs"))
+    # The split need not be a midnight: a day that it cuts belongs to the test.
+    first_test_day = F.date_trunc("day", t.forecast_split).cast("timestamp_ntz")
+    models = day_ahead.fit_linear(inputs.filter(F.col("hour_ts") < first_test_day))
+    predicted = day_ahead.predict_linear(inputs.filter(F.col("hour_ts") >= t.forecast_split), models)
+    rows = predicted.dropna(subset=["predicted_kwh"]).join(t.dominant.select("feeder_id", "locality"), "feeder_id", "left")
+    return forecasting.forecast_skill(
+        forecasting.backtest_rows(rows, t.capacity, forecasting.attach_baseline(t.test_hourly, t.seasonal)))
+
+
+def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and capacity risk of every feeder for the 24 hours after the last observed hour.
+
+    Also writes one model per feeder, and how accurate such forecasts were on the test days.
+    """
+    t = Inputs(spark, data_dir)
+    folder = storage.run_folder(spark, "forecast_next_day")
+    origin = t.hourly_load.agg(F.max("hour_ts") + F.expr("INTERVAL 1 HOUR")).scalar()
+    inputs = day_ahead.day_ahead_inputs(t.hourly_load.select("feeder_id", "hour_ts", "total_kwh").union(
+        day_ahead.next_hours(t.hourly_load, origin)), origin)
+    inputs = storage.write_parquet(inputs, f"{folder}/inputs")
+    models = storage.write_parquet(day_ahead.fit_linear(inputs), f"{folder}/day_ahead_models")
+    train = t.forecast_features.filter(F.col("hour_ts") < t.forecast_split)
+    served = selection.trainable_rows(train, "feeder_id", FORECAST_FEATURES + ["total_kwh"]).select("feeder_id").distinct()
+    ahead = day_ahead.predict_linear(inputs.filter(F.col("hour_ts") >= origin), models).join(served, "feeder_id", "left_semi")
+    based = forecasting.attach_baseline_to(ahead, t.seasonal, t.test_hourly)
+    rows = based.join(t.dominant.select("feeder_id", "locality"), "feeder_id", "left").join(t.capacity, "feeder_id", "left")
+    load = F.coalesce("predicted_kwh", "baseline_kwh", F.lit(0.0))
+    hour = (F.timestamp_diff("HOUR", origin, F.col("hour_ts")) + 1).cast("int")
+    table = rows.select("feeder_id", "locality", hour.alias("hour"), F.col("hour_ts").alias("timestamp"), load.alias("predicted_kwh"),
+                        "baseline_kwh", risk_level_for(load, "capacity_kwh").alias("risk_level"))
+    storage.write_parquet(day_ahead_accuracy(t), f"{folder}/day_ahead_accuracy")
+    return storage.write_parquet(table, f"{folder}/next_day")
+
+
 __all__ = [
     "fit_isolation_forests", "score_isolation_forests", "shapley_values", "detect_anomalies",
     "detect_anomalies_cohort", "forecast_lag24_no_leak_skill",
     "fit_boosted_trees", "backtest_forecast", "operational_window", "model_table_round_trip",
-    "forecast_demand", "forecast_demand_no_leak", "views",
+    "forecast_demand", "forecast_demand_no_leak", "forecast_next_day", "tune_detection_thresholds", "views",
 ]

@@ -9,6 +9,7 @@ shared folder of ``spark.checkpoint.dir`` and return the written copy.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from meterwise.operators import (
     evaluation,
     features,
     forecasting,
+    history,
     labelling,
     profiling,
     selection,
@@ -36,6 +38,9 @@ from meterwise.sources import ingest
 # midnight UTC after the last day of the readings' 90-day span.
 DEFAULT_AS_OF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 
+# Midnights after the last day of each month, at which feeders are asked for.
+MONTH_ENDS = (dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1))
+
 READING_COLUMNS = ingest.READING_COLUMNS
 
 
@@ -611,6 +616,35 @@ def refresh_serving_views(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return spark.createDataFrame(rows, "view string, rows bigint")
 
 
+# ----------------------------------------------------------------------------
+# Looking back
+# ----------------------------------------------------------------------------
+def feeder_at_time(spark: SparkSession, data_dir: str, moments: Sequence[dt.datetime] = MONTH_ENDS) -> DataFrame:
+    """The feeder that each meter hung on at the given moments and when its saved reports were made.
+
+    Also writes the feeder history of every meter.
+    """
+    t = Inputs(spark, data_dir)
+    runs = storage.write_parquet(history.feeder_history(t.current), f"{storage.run_folder(spark, 'feeder_at_time')}/feeder_history")
+    at = F.explode(F.array(*(F.lit(m.isoformat(" ")).cast("timestamp_ntz") for m in moments))).alias("at")
+    clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("generated_at").cast("timestamp_ntz"))
+    asked = runs.select("meter_id").distinct().select("meter_id", at).union(t.raw("saved_reports").select("meter_id", clock))
+    return history.feeder_at(runs, asked)
+
+
+def outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feeder's meters stopped reporting, for how long, and how many were silent together."""
+    t = Inputs(spark, data_dir)
+    rows = storage.write_parquet(t.current.select("meter_id", "timestamp", "feeder_id", "consumption_kwh"), storage.run_folder(spark, "outage_rows"))
+    outages = storage.write_parquet(history.meter_outages(rows), storage.run_folder(spark, "meter_outages"))
+    return history.outage_sessions(outages)
+
+
+def fault_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day from which a meter's use lastingly dropped or rose."""
+    return history.fault_onset(Inputs(spark, data_dir).current)
+
+
 # ----------------------------------------------------------------------------
 # Profiling
 # ----------------------------------------------------------------------------
