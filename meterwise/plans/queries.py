@@ -27,6 +27,7 @@ from meterwise.operators import (
     labelling,
     profiling,
     selection,
+    summaries,
     views,
 )
 from meterwise.operators.features import DETECTION_FEATURES, FORECAST_FEATURES
@@ -41,6 +42,9 @@ DEFAULT_AS_OF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 # Midnights after the last day of each month, at which feeders are asked for.
 MONTH_ENDS = (dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1))
 
+# The detection run that the latest is compared with.
+LAST_WEEK = dt.datetime(2025, 3, 25)
+
 READING_COLUMNS = ingest.READING_COLUMNS
 
 
@@ -235,13 +239,17 @@ def _detection_train(t: Inputs) -> DataFrame:
     return f.filter(F.col("timestamp") < t.detection_split)
 
 
+def _training_slots(t: Inputs) -> DataFrame:
+    """Meter and time of every training row; there is one per reading, so no feature has to be made."""
+    return t.slots.filter(F.col("timestamp") < t.detection_split)
+
+
 def sample_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = selection.sample_per_key(_detection_train(Inputs(spark, data_dir)), n=80, seed=42)
-    return df.select("meter_id", "timestamp")
+    return selection.sample_per_key(_training_slots(Inputs(spark, data_dir)), n=80, seed=42)
 
 
 def stride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.stride_sample(_detection_train(Inputs(spark, data_dir))).select("meter_id", "timestamp")
+    return selection.stride_sample(_training_slots(Inputs(spark, data_dir)))
 
 
 # ----------------------------------------------------------------------------
@@ -640,6 +648,20 @@ def outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.outage_sessions(outages)
 
 
+def usage_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage levels and active meters of each feeder over 30 days, from stored daily summaries."""
+    stored = storage.write_parquet(summaries.daily_usage(Inputs(spark, data_dir).current), storage.run_folder(spark, "daily_usage"))
+    return summaries.rolling_usage(stored).select("feeder_id", "date", "readings", "meters", *summaries.QUANTILES)
+
+
+def result_changes(spark: SparkSession, data_dir: str, since: dt.datetime = LAST_WEEK) -> DataFrame:
+    """Meters whose detection result differs from what was known at ``since``; writes both versions of the results."""
+    t, folder = Inputs(spark, data_dir), storage.run_folder(spark, "result_changes")
+    old = storage.write_parquet(_results(t.known_by(since)), f"{folder}/old")
+    new = storage.write_parquet(_results(t), f"{folder}/new")
+    return summaries.changed_rows(old, new, "meter_id", ["flag_status", "confidence_score", "anomaly_type"])
+
+
 def fault_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which a meter's use lastingly dropped or rose."""
     return history.fault_onset(Inputs(spark, data_dir).current)

@@ -7,6 +7,7 @@ DataFrame reused within one job, so identical sub-plans share exchanges.
 from __future__ import annotations
 
 import copy
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,10 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return ingest.read_table(self.spark, self.data_dir, name)
 
+    def known_by(self, moment: dt.datetime) -> Inputs:
+        """The inputs as they were at ``moment``: readings received and supply measured before it, with the same registers."""
+        return _EarlierInputs(self.spark, self.data_dir, moment)
+
     def reused(self, df: DataFrame, name: str) -> DataFrame:
         """A table with a row per reading that a job reads several times: written by column, so each reader
         scans only what it needs."""
@@ -183,3 +188,14 @@ class Inputs:
     @cached_property
     def seasonal(self) -> DataFrame:
         return aggregates.seasonal_baseline(self.train_hourly)
+
+
+class _EarlierInputs(Inputs):
+    def __init__(self, spark: SparkSession, data_dir: str, moment: dt.datetime):
+        super().__init__(spark, data_dir)
+        self.moment = F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+
+    def raw(self, name: str) -> DataFrame:
+        came = {"meter_readings": "received_at", "feeder_supply": "timestamp"}.get(name)
+        rows = super().raw(name)
+        return rows.filter(F.col(came) < self.moment) if came else rows
