@@ -63,3 +63,20 @@ def test_rolling_statistics(spark, current):
             assert r["mean"] == pytest.approx(statistics.fmean(frame), rel=1e-12)
             assert r["std"] == (0 if len(set(frame)) == 1 else pytest.approx(statistics.stdev(frame), rel=1e-9))
     assert df.filter(F.col("v") == 0.3).count() > 7
+
+
+def test_faulty_messages_are_kept_once(spark):
+    folder = storage.run_folder(spark, "feed_test")
+    table, quarantine = f"{folder}/table", f"{folder}/quarantine"
+    upsert.create_table(spark.createDataFrame([], schemas.METER_READINGS), table)
+    good, off = reading("a", 0, 1.0, 1), reading("a", 1, 2.0, 1)
+    off = (*off[:4], off[4] + dt.timedelta(seconds=1), *off[5:])
+    feed = [("1", *good), ("2", None, *good[1:]), ("3", *off), ("4", *good[:4], None, *good[5:]), ("2", None, *good[1:])]
+    schema = schemas.T.StructType([schemas.T.StructField("delivery_id", schemas.T.StringType()), *schemas.METER_READINGS.fields])
+    for part in (feed[:3], feed[3:]):  # the second start goes on from the checkpoint and gets one message again
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{folder}/in")
+        jobs.ingest_feed(stream, table, quarantine, f"{folder}/checkpoint", f"{folder}/staging").awaitTermination()
+    kept = sorted((r.delivery_id, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert kept == [("2", "null_key"), ("3", "off_grid"), ("4", "null_key")]
+    assert [r.meter_id for r in upsert.read_table(spark, table).collect()] == ["a"]
