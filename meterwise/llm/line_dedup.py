@@ -73,13 +73,15 @@ def drop_repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_id",
     A run is ``run`` lines in a row, or one line of more than ``long`` words.
     Lines are equal when they are so without spaces at their ends.  Blank
     lines always stay and are no part of a run.  A null text stays null, with
-    one line.  Repeated rows are one document and get the same result; an
-    empty table gives no rows.
+    one line.  Repeated rows are one document and get the same result, and so
+    are rows without an id that have one text; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    gone = repeated_lines(rows, run, long=long).select(F.col("doc_id").alias("gone_id"), F.col("lines").alias("gone"))
+    # Rows without an id are told apart by their text.
+    rows = rows.withColumn("_row", F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash")))
+    gone = repeated_lines(rows, run, "_row", long=long).select(F.col("doc_id").alias("gone_row"), F.col("lines").alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i))
-    return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left").select(
+    return rows.join(gone, F.col("_row") == F.col("gone_row"), "left").select(
         "doc_id",
         F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),

@@ -38,6 +38,12 @@ def test_odd_rows(spark):
     assert drop_repeated_lines(df.limit(0)).collect() == []
 
 
+def test_rows_without_id_are_told_apart(spark):
+    df = spark.createDataFrame([(None, "k\np\nq"), (None, "p\nq\nonly here"), (1, "p\nq\nx")], "doc_id long, text string")
+    got = {r.text for r in drop_repeated_lines(df).collect()}
+    assert got in ({"k\np\nq", "only here", "x"}, {"k", "p\nq\nonly here", "x"})
+
+
 def test_long_line_is_a_run_by_itself(spark):
     passage = " ".join(f"w{i}" for i in range(51))
     short = " ".join(f"w{i}" for i in range(50))
