@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.functions.columns import weekday
 from meterwise.operators.windows import ordered
 
 SLOT = dt.timedelta(minutes=15)
@@ -113,3 +114,28 @@ def fault_onset(readings: DataFrame, least_days: int = 7, drop: float = 0.65, ri
     change = F.when(F.col("cut.after") < drop * F.col("cut.before"), "DROP").when(F.col("cut.after") > rise * F.col("cut.before"), "RISE")
     return best.select("meter_id", "cut.onset", F.col("cut.before").alias("before_kwh"), F.col("cut.after").alias("after_kwh"),
                        change.alias("change")).filter("change is not null")
+
+
+def unbilled_energy(filled: DataFrame, onsets: DataFrame) -> DataFrame:
+    """``meter_id, month, expected_kwh, metered_kwh, unbilled_kwh`` since the use of each meter in ``onsets`` changed.
+
+    A reading is expected to be what the meter used on average before
+    ``onset`` in the same hour of the week, or at any hour where it has no
+    such reading.  Readings are summed per hour of the week before anything is
+    compared, so at most 168 rows a month and meter meet.
+    """
+    since = F.to_date("timestamp") >= F.col("onset")
+    month = F.when(since, F.to_date(F.date_trunc("month", "timestamp"))).alias("month")
+    sums = filled.filter("consumption_kwh is not null").join(onsets.select("meter_id", "onset"), "meter_id").groupBy(
+        "meter_id", month, weekday("timestamp").alias("day"), F.hour("timestamp").alias("hour")).agg(
+        F.count("*").alias("n"), F.sum("consumption_kwh").alias("kwh"))
+    before = F.col("month").isNull()
+
+    def usual(*keys: str) -> F.Column:
+        w = Window.partitionBy(*keys)
+        return F.sum(F.when(before, F.col("kwh"))).over(w) / F.sum(F.when(before, F.col("n"))).over(w)
+
+    expected = F.coalesce(usual("meter_id", "day", "hour"), usual("meter_id")) * F.col("n")
+    months = sums.withColumn("expected", expected).filter(~before).groupBy("meter_id", "month").agg(
+        F.sum("expected").alias("expected_kwh"), F.sum("kwh").alias("metered_kwh"))
+    return months.withColumn("unbilled_kwh", F.col("expected_kwh") - F.col("metered_kwh"))

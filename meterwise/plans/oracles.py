@@ -13,7 +13,7 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 # Building blocks in dependency order.
-BLOCKS = ("readings", "roster", "supply", "filled", "hourly", "alerts", "votes")
+BLOCKS = ("readings", "roster", "supply", "filled", "hourly", "alerts", "votes", "onsets")
 
 
 def _read(name: str) -> str:

@@ -25,6 +25,8 @@ from meterwise.operators import (
     forecasting,
     history,
     labelling,
+    load_shapes,
+    placement,
     profiling,
     selection,
     summaries,
@@ -267,6 +269,25 @@ def peer_baseline_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.peer_baseline_cohort(Inputs(spark, data_dir).filled)
 
 
+def load_shape_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter beside the ten meters that use energy at the same times of the week.
+
+    Also writes how many of the meters with a known peer deviation this finds,
+    beside how many the peers of the same locality and category find.
+    """
+    t, folder = Inputs(spark, data_dir), storage.run_folder(spark, "load_shape_peers")
+    shapes = storage.write_parquet(load_shapes.load_shapes(t.filled), f"{folder}/load_shapes")
+    peers = storage.write_parquet(load_shapes.shape_peers(shapes), f"{folder}/peers")
+    compared = storage.write_parquet(load_shapes.compare_with_peers(peers, t.profile), f"{folder}/comparison")
+    register = aggregates.peer_baseline_cohort(t.filled)
+    found = t.truth.filter("truth = 'PEER_DEVIATION'")
+    for table, name in ((compared, "by_load_shape"), (register, "by_register")):
+        found = found.join(table.select("meter_id", F.col("high_vs_peer").alias(name)), "meter_id", "left")
+    recall = [F.avg(F.coalesce(F.col(c), F.lit(False)).cast("int")).alias(f"recall_{c}") for c in ("by_load_shape", "by_register")]
+    found.agg(F.count("*").alias("meters"), *recall).write.parquet(f"{folder}/recall")
+    return compared
+
+
 def level_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).drop
 
@@ -667,6 +688,31 @@ def fault_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.fault_onset(Inputs(spark, data_dir).current)
 
 
+def unbilled_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that meters most likely failed to record each month since their use dropped for good."""
+    t = Inputs(spark, data_dir)
+    drops = storage.checkpoint(history.fault_onset(t.readings).filter("change = 'DROP'"))
+    verdicts = _results(t).select("meter_id", "flag_status", "anomaly_type")
+    lost = history.unbilled_energy(t.filled, drops).join(verdicts, "meter_id", "left")
+    return storage.write_parquet(lost, f"{storage.run_folder(spark, 'unbilled_energy')}/unbilled_energy")
+
+
+def misplaced_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters recorded on one feeder that another one seems to supply."""
+    t = Inputs(spark, data_dir)
+    return find_misplaced_meters(t.filled, t.supply)
+
+
+def find_misplaced_meters(filled: DataFrame, supply: DataFrame) -> DataFrame:
+    """:func:`misplaced_meters` for gap-filled readings and feeder totals; the turns are written, as two steps read them."""
+    folder = storage.run_folder(filled.sparkSession, "misplaced_meters")
+    meters = storage.write_parquet(placement.turns(filled, "meter_id", "consumption_kwh"), f"{folder}/meter_turns")
+    rest = placement.unexplained_supply(filled, supply)
+    feeders = storage.write_parquet(placement.turns(rest, "feeder_id", "rest_kwh"), f"{folder}/feeder_turns")
+    latest = filled.groupBy("meter_id").agg(F.max_by(F.struct("feeder_id", "locality"), "timestamp").alias("p"))
+    return placement.misplaced_meters(meters, feeders, storage.checkpoint(latest.select("meter_id", "p.*")))
+
+
 # ----------------------------------------------------------------------------
 # Profiling
 # ----------------------------------------------------------------------------
