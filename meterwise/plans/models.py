@@ -18,6 +18,7 @@ from meterwise.operators import (
     evaluation,
     forecasting,
     iforest,
+    labelling,
     selection,
     tuning,
     views,
@@ -25,6 +26,7 @@ from meterwise.operators import (
 from meterwise.operators.features import DETECTION_FEATURES, FORECAST_FEATURES
 from meterwise.plans import queries, storage
 from meterwise.plans.tables import Inputs
+from meterwise.sources import ingest
 
 
 # ----------------------------------------------------------------------------
@@ -133,6 +135,49 @@ def detect_anomalies_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def plant_faults(t: Inputs, seed: int = 42) -> Inputs:
+    """Readings and matching supply with known faults in them, as ``benchmark_detection`` needs.
+
+    Returns the inputs of a new folder that holds all four tables.  Labels
+    that the readings had are replaced by those of the planted faults.
+    """
+    cohorts = storage.checkpoint(labelling.assign_cohorts(t.roster, seed=seed))
+    planted = labelling.inject_faults(t.readings, cohorts, seed)
+    register = t.readings.select("meter_id", "timestamp", "locality", "feeder_id", "category", "received_at")
+    lossy = cohorts.filter("cohort = 'feeder_loss'").select(F.col("member").alias("feeder_id"))
+    folder = storage.run_folder(t.spark, "planted_faults")
+
+    def members(cohort: str) -> F.Column:
+        return F.sort_array(F.collect_list(F.when(F.col("cohort") == cohort, F.col("member"))))
+
+    readings = storage.write_parquet(register.join(planted, ["meter_id", "timestamp"]), ingest.table_path(folder, "meter_readings"))
+    supply = labelling.derive_supply(readings, lossy, seed).withColumn("section_id", F.lit("derived"))
+    manifest = cohorts.agg(members("theft").alias("theft_meters"), members("tamper").alias("tamper_meters"),
+                           members("peer").alias("peer_meters"), members("feeder_loss").alias("feeder_loss_feeders"))
+    for name, table in (("feeder_supply", supply), ("meter_roster", t.roster),
+                        ("fault_cohorts", manifest.withColumn("manifest_id", F.lit("planted")))):
+        table.write.parquet(ingest.table_path(folder, name))
+    return Inputs(t.spark, folder)
+
+
+def benchmark_detection(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """How well the detector recognises faults planted in one's own readings, with either kind of peers.
+
+    One row per ``peer_scope`` (``self``: a meter's own rows, ``cohort``: the
+    other meters of its locality and category) and fault type.
+    """
+    t = plant_faults(Inputs(spark, data_dir), seed)
+    folder = storage.run_folder(spark, "benchmark_detection")
+    quality = None
+    for scope in ("self", "cohort"):
+        # The second scope takes over everything that the first has written but the peers.
+        inputs = t if scope == "self" else t.with_real_peers()
+        results = storage.write_parquet(_forest_results(inputs, folder), f"{folder}/results_{scope}")
+        rows = evaluation.per_type_quality(results, t.truth).select(F.lit(scope).alias("peer_scope"), "*")
+        quality = rows if quality is None else quality.unionByName(rows)
+    return quality
+
+
 # Thresholds compared for the recent-alert, peer-deviation and feeder-loss votes.
 ALERT_RATES, PEER_ZS, FEEDER_GAPS = (0.04, 0.08, 0.12), (2.0, 2.5, 3.0), (0.08, 0.12, 0.16)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwise.operators import boosting, iforest
+from meterwise.plans import models
 
 FEATS = ["a", "b"]
 
@@ -76,3 +77,15 @@ def test_boosting_skips_short_keys(spark):
     rows = [("F02", t0 + dt.timedelta(hours=i), 1.0, 0.0, 0.0) for i in range(150)]
     df = spark.createDataFrame(rows, "feeder_id string, hour_ts timestamp_ntz, total_kwh double, a double, b double")
     assert boosting.fit_boosted_trees(df, FEATS, trees=5).count() == 0
+
+
+def test_quality_on_planted_faults(spark, small):
+    rows = models.benchmark_detection(spark, small).collect()
+    assert len({(r.peer_scope, r.anomaly_type) for r in rows}) == len(rows) == 8
+    most = {"THEFT": 15, "TAMPERING": 10, "PEER_DEVIATION": 8}
+    counts = {}
+    for r in rows:
+        assert r.recognised <= r.flagged <= r.meters <= most.get(r.anomaly_type, r.meters)
+        assert not r.meters or r.recall == r.recognised / r.meters
+        counts.setdefault(r.anomaly_type, set()).add((r.meters, r.flagged))
+    assert sum(r.meters for r in rows) > 0 and all(len(c) == 1 for c in counts.values())
