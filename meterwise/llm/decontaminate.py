@@ -3,11 +3,10 @@
 Words are the letters of the edit distance.  A passage within the allowed
 edits shares three words in a row with its item, which gives the window of
 the item's size to look at.  The CGK embedding, a random walk over the words,
-turns few edits into few differing places; windows that agree with the item
-in some random sample of places are candidates.  The longer an item, the more
-of its edited copies the samples miss, so windows that share as many runs of
-three words with the item as the allowed edits must leave are candidates too.
-Only candidates are compared by exact edit distance.
+turns few edits into few differing places; only windows that agree with the
+item in all places of some random sample are compared by exact edit distance.
+The longer an item, the sooner a walk over an edited copy loses its way, so
+longer items get more samples.
 """
 from __future__ import annotations
 
@@ -24,9 +23,9 @@ from meterwise.llm.common import with_workers
 
 WORD = re.compile(r"\w+")
 SIMILARITY = 0.8
-# Items compared in one pass over the documents; more items take more passes.
-ITEMS_PER_PASS = 5000
-WALKS, SAMPLES, PLACES = 8, 6, 3
+# Benchmark text compared in one pass over the documents; more text takes more passes.
+BYTES_PER_PASS = 2_000_000
+WALKS, PLACES = 8, 3
 SEED = 11
 UNKNOWN, END = 0, 1
 # Symbols of windows embedded at once.
@@ -38,6 +37,11 @@ def most_edits(words: int, similarity: float) -> int:
     return int(words * (1 - similarity) + 1e-9) if words > 5 else 0
 
 
+def samples(words: int) -> int:
+    """Samples a walk for items of up to ``words`` words, enough to find nearly all copies at the edit limit."""
+    return max(12, words // 4)
+
+
 def edit_distance(item: list[int], text: list[int]) -> int:
     """Fewest edits that turn ``item`` into some stretch of ``text`` (bit-parallel dynamic programme)."""
     masks: dict[int, int] = {}
@@ -80,14 +84,19 @@ class ItemIndex:
                 lists = [np.array(v, np.int64).reshape(-1, 2) for _, v in keys]
                 self.seeds[size] = (np.array([k for k, _ in keys], np.int64),
                                     np.cumsum([0, *map(len, lists)]), np.concatenate(lists))
-        longest = int(self.sizes.max(initial=1))
-        rng = np.random.default_rng(SEED)
-        self.steps = rng.integers(0, 2, (WALKS, 2 * longest, self.base), np.int8)
-        self.places = (rng.random((len(words), WALKS, SAMPLES * PLACES)) * 2 * self.sizes[:, None, None]).astype(np.int64)
-        padded = np.full((len(words), longest + 1), END, np.int32)
-        for n, item in enumerate(self.items):
-            padded[n, :len(item)] = item
-        self.embedded = [self.embed(padded, walk, longest) for walk in range(WALKS)] if words else []
+        # Items of like length are embedded together, so that a long one does not stretch the others.
+        self.group = np.array([(len(w) - 1).bit_length() for w in words], np.int64)
+        self.row = np.zeros(len(words), np.int64)
+        self.embedded, self.places = {}, {}
+        for group in np.unique(self.group).tolist():
+            members = np.flatnonzero(self.group == group)
+            self.row[members] = np.arange(len(members))
+            longest = 1 << group
+            padded = np.full((len(members), longest + 1), END, np.int32)
+            for row, n in enumerate(members):
+                padded[row, :self.sizes[n]] = self.items[n]
+            self.embedded[group] = [self.embed(padded, walk) for walk in range(WALKS)]
+            self.places[group] = np.random.default_rng((SEED, group)).random((WALKS, samples(longest) * PLACES))
 
     def code(self, run) -> int:
         code = 0
@@ -95,13 +104,16 @@ class ItemIndex:
             code = code * self.base + int(w)
         return code
 
-    def embed(self, symbols: np.ndarray, walk: int, longest: int) -> np.ndarray:
-        """Each row read by a walk that stays or goes on after each word, as its random bit says."""
+    def embed(self, symbols: np.ndarray, walk: int) -> np.ndarray:
+        """Each row read by a walk that stays or goes on after each word, as a random bit of step and word says."""
         at, rows = np.zeros(len(symbols), np.int64), np.arange(len(symbols))
-        out = np.empty((len(symbols), 2 * longest), np.int32)
-        for step in range(2 * longest):
+        out = np.empty((len(symbols), 2 * symbols.shape[1] - 2), np.int32)
+        for step in range(out.shape[1]):
+            if step % 64 == 0:
+                bits = np.random.default_rng((SEED, walk, step)).integers(0, 1 << 64, self.base, np.uint64)
             out[:, step] = word = symbols[rows, at]
-            at = np.minimum(at + self.steps[walk, step, word], symbols.shape[1] - 1)
+            at += (bits[word] >> np.uint64(step % 64) & np.uint64(1)).astype(np.int64)
+            np.minimum(at, symbols.shape[1] - 1, out=at)
         return out
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
@@ -128,43 +140,37 @@ class ItemIndex:
             at = np.repeat(at, many)
             found.append(np.stack((np.searchsorted(ends, at, "right"), lists[row, 0], at - lists[row, 1]), axis=1))
         text, item, start = np.concatenate(found).T
-        pad = int(self.sizes.max(initial=1))
-        spread = len(flat) + pad
-        places, first, runs = np.unique((text * len(self.items) + item) * spread + start + pad,
-                                        return_index=True, return_counts=True)
-        text, item, start = text[first], item[first], start[first]
-        # An edit breaks at most three runs of an item and moves those behind it by one place.
-        most, upto = self.edits[item], np.cumsum(np.r_[0, runs])
-        shared = upto[np.searchsorted(places, places + most, "right")] - upto[np.searchsorted(places, places - most)]
-        enough = shared >= self.sizes[item] - 2 - 3 * most
+        windows = np.unique(np.stack((self.group[item], text, item, start), axis=1), axis=0)
         begins = ends - sizes
         best: dict[tuple[int, int], int] = {}
-        rows = max(BLOCK // (pad + 1), 1)
-        for at in range(0, len(text), rows):
-            part = slice(at, at + rows)
-            near = enough[part] | self.collide(flat, begins[text[part]], ends[text[part]], item[part], start[part])
-            for t, n, s in zip(text[part][near].tolist(), item[part][near].tolist(), start[part][near].tolist()):
-                most = int(self.edits[n])
-                if best.get((t, n), most + 1) > 0:
-                    around = flat[max(s - 2 * most, begins[t]):min(s + self.sizes[n] + 2 * most, ends[t])]
-                    edits = edit_distance(self.items[n], around.tolist())
-                    if edits <= most:
-                        best[t, n] = min(edits, best.get((t, n), edits))
+        for group in np.unique(windows[:, 0]).tolist():
+            text, item, start = windows[windows[:, 0] == group, 1:].T
+            rows = max(BLOCK >> group, 1)
+            for at in range(0, len(text), rows):
+                part = slice(at, at + rows)
+                near = self.collide(group, flat, begins[text[part]], ends[text[part]], item[part], start[part])
+                for t, n, s in zip(text[part][near].tolist(), item[part][near].tolist(), start[part][near].tolist()):
+                    most = int(self.edits[n])
+                    if best.get((t, n), most + 1) > 0:
+                        around = flat[max(s - 2 * most, begins[t]):min(s + self.sizes[n] + 2 * most, ends[t])]
+                        edits = edit_distance(self.items[n], around.tolist())
+                        if edits <= most:
+                            best[t, n] = min(edits, best.get((t, n), edits))
         yield from ((t, n, edits) for (t, n), edits in best.items())
 
-    def collide(self, flat, begins, ends, item, start) -> np.ndarray:
-        """Which windows agree with their item in all places of at least one sample."""
-        longest = self.steps.shape[1] // 2
-        spots = start[:, None] + np.arange(longest + 1)
+    def collide(self, group: int, flat, begins, ends, item, start) -> np.ndarray:
+        """Which windows agree with their item, all of one length group, in all places of at least one sample."""
+        spots = start[:, None] + np.arange((1 << group) + 1)
         inside = (spots >= begins[:, None]) & (spots < ends[:, None])
         symbols = np.where(inside, flat[np.clip(spots, 0, len(flat) - 1)], UNKNOWN)
-        symbols[np.arange(longest + 1) >= self.sizes[item][:, None]] = END
+        symbols[np.arange((1 << group) + 1) >= self.sizes[item][:, None]] = END
         near = np.zeros(len(item), bool)
         for walk in range(WALKS):
             left = np.flatnonzero(~near)
-            equal = self.embed(symbols[left], walk, longest) == self.embedded[walk][item[left]]
-            sampled = np.take_along_axis(equal, self.places[item[left], walk], axis=1)
-            near[left] = sampled.reshape(-1, SAMPLES, PLACES).all(axis=2).any(axis=1)
+            equal = self.embed(symbols[left], walk) == self.embedded[group][walk][self.row[item[left]]]
+            places = (self.places[group][walk] * 2 * self.sizes[item[left], None]).astype(np.int64)
+            sampled = np.take_along_axis(equal, places, axis=1).reshape(len(left), places.shape[1] // PLACES, PLACES)
+            near[left] = sampled.all(axis=2).any(axis=1)
         return near
 
 
@@ -178,11 +184,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     Items and texts that are null or have no word match nothing.  Repeated
     documents are reported each, repeated items once per item row.
 
-    The benchmark is read in passes of about ITEMS_PER_PASS items, so what each
-    task holds is bounded however large the benchmark is.
+    The benchmark is read in passes of about BYTES_PER_PASS bytes of text, so
+    what each task holds does not grow with the benchmark.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
-    passes = -(-items.count() // ITEMS_PER_PASS) or 1
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = -(-size // BYTES_PER_PASS) or 1
     rows = with_workers(docs).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = rows.select("doc_id").join(items.select("item_id"), F.lit(False)).select(
         "*", F.lit(0).cast("long").alias("edits"), F.lit(0.0).alias("similarity")).schema

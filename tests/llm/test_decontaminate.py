@@ -1,6 +1,10 @@
 """Planted benchmark items, whole and edited up to the limit, in made-up documents."""
+import pickle
 import random
 
+import numpy as np
+
+from meterwise.llm import decontaminate
 from meterwise.llm.decontaminate import ItemIndex, contaminated, edit_distance, most_edits
 
 
@@ -64,3 +68,28 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()), key=str)
     assert got == sorted([(3, 1)] * 4 + [(None, 1)] * 2 + [(5, None)], key=str)
     assert contaminated(docs.limit(0), benchmark).collect() == contaminated(docs, benchmark.limit(0)).collect() == []
+
+
+def test_windows_come_from_the_embedding(monkeypatch):
+    rnd = random.Random(6)
+    words = rnd.choices([f"w{i}" for i in range(500)], k=40)
+    index = ItemIndex([(1, " ".join(words))], 0.8)
+    assert list(index.search([" ".join(words)])) == [(0, 0, 0)]
+    monkeypatch.setattr(ItemIndex, "collide", lambda self, group, flat, begins, ends, item, start: np.zeros(len(item), bool))
+    assert not list(index.search([" ".join(words)]))
+
+
+def test_one_long_item_does_not_stretch_the_others():
+    short = [(i, " ".join(f"s{i * 40 + k}" for k in range(40))) for i in range(500)]
+    long_text = " ".join(f"l{k}" for k in range(5000))
+    index = ItemIndex([*short, (None, long_text)], 0.8)
+    assert len(pickle.dumps(index)) < 20_000_000
+    assert list(index.search(["before " + long_text + " after"])) == [(0, 500, 0)]
+
+
+def test_benchmark_is_read_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BYTES_PER_PASS", 100)
+    texts = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated(docs, docs.withColumnRenamed("doc_id", "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(12)]
