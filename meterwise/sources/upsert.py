@@ -1,14 +1,16 @@
 """Merging later deliveries into the clean readings table.
 
-The clean table is partitioned by reading date.  A merge reads only the
-date partitions a batch touches, keeps the current row per key (latest
-``received_at``, then the larger value), stages the merged partitions and
-overwrites exactly those partitions.  Re-applying a batch changes nothing,
-and batches may be applied in any split or order with the same result.
+The table is partitioned by reading date and only ever added to: a merge writes
+the rows of its batch and nothing else.  Reading the table keeps the current
+row per key (latest ``received_at``, then the larger value), so re-applying a
+batch changes nothing, and batches may be applied in any split or order with
+the same result.  :func:`compact` drops outdated rows of dates that have
+gathered many files; run it in turn with merges, not beside them.
 """
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from meterwise.sources import files, ingest
 
 READING_COLUMNS = ingest.READING_COLUMNS
 KEY = ["meter_id", "timestamp"]
+# A date with more files than this is rewritten when the table is compacted.
+MOST_FILES = 32
 
 
 def _with_date(df: DataFrame) -> DataFrame:
@@ -27,14 +31,29 @@ def _with_date(df: DataFrame) -> DataFrame:
 
 def create_table(clean: DataFrame, path: str) -> None:
     """Write clean readings as a date-partitioned table at ``path``."""
-    _with_date(clean.select(*READING_COLUMNS)).write.mode("overwrite").partitionBy("reading_date").parquet(path)
+    _by_date(_with_date(clean.select(*READING_COLUMNS))).write.mode("overwrite").partitionBy("reading_date").parquet(path)
+
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rows of a date together, so that few tasks write its folder; a date with very many rows is split."""
+    return rows.hint("rebalance", "reading_date")
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add rows that have a ``reading_date`` to the table at ``path``."""
+    _by_date(rows).write.mode("append").partitionBy("reading_date").parquet(path)
 
 
 TABLE_SCHEMA = T.StructType(list(schemas.METER_READINGS.fields) + [T.StructField("reading_date", T.DateType())])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*READING_COLUMNS)
+    """The current row of every key."""
+    return current_rows(_deliveries(spark, path).select(*READING_COLUMNS))
+
+
+def _deliveries(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
@@ -63,7 +82,7 @@ def replace_partitions(merged: DataFrame, path: str, staging_root: str) -> None:
     """
     spark = merged.sparkSession
     stage = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
-    merged.write.partitionBy("reading_date").parquet(stage)
+    _by_date(merged).write.partitionBy("reading_date").parquet(stage)
     note = f"{staging_root}/pending"
     files.write_note(spark, note, f"{stage}\n{path}")
     _overwrite_partitions(spark, stage, path)
@@ -77,20 +96,40 @@ def finish_replacement(spark: SparkSession, staging_root: str) -> None:
         _overwrite_partitions(spark, *pending.split("\n"))
 
 
-def merge_batch(spark: SparkSession, path: str, raw_batch: DataFrame, staging_root: str) -> int:
-    """Merge a batch of raw readings into the table at ``path``; returns the rows of touched partitions.
+def compact(rows: DataFrame, path: str, staging_root: str, resolve: Callable[[DataFrame], DataFrame],
+            most_files: int | None = None) -> int:
+    """Rewrite the dates of the table at ``path`` with over ``most_files`` files; returns how many.
 
-    Only partitions whose dates occur in the batch are read and rewritten.
-    Faulty rows (see :func:`meterwise.sources.ingest.split_readings`) are no
-    readings; :func:`meterwise.streaming.jobs.ingest_feed` keeps them.
+    ``rows`` is the table as read from its files, ``resolve`` keeps the rows
+    of it that still count.
     """
+    many = F.countDistinct("_metadata.file_path") > (MOST_FILES if most_files is None else most_files)
+    dates = [r[0] for r in rows.groupBy("reading_date").agg(many.alias("many")).filter("many").collect()]
+    if dates:
+        replace_partitions(resolve(rows.filter(F.col("reading_date").isin(dates))), path, staging_root)
+    return len(dates)
+
+
+def compact_readings(spark: SparkSession, path: str, staging_root: str, most_files: int | None = None) -> int:
+    """Drop outdated readings of dates with over ``most_files`` files; returns the number of dates rewritten."""
     finish_replacement(spark, staging_root)
-    valid, _faulty = ingest.split_readings(raw_batch)
-    batch = _with_date(valid.select(*READING_COLUMNS))
-    dates = [r[0] for r in batch.select("reading_date").distinct().collect()]
-    if not dates:
-        return 0
-    target = spark.read.schema(TABLE_SCHEMA).parquet(path).filter(F.col("reading_date").isin(dates))
-    merged = current_rows(target.select(*READING_COLUMNS, "reading_date").unionByName(batch))
-    replace_partitions(merged, path, staging_root)
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).filter(F.col("reading_date").isin(dates)).count()
+    return compact(_deliveries(spark, path), path, staging_root, current_rows, most_files)
+
+
+def merge_batch(spark: SparkSession, path: str, raw_batch: DataFrame, staging_root: str,
+                quarantine_path: str | None = None) -> None:
+    """Merge a batch of raw readings into the table at ``path``.
+
+    Faulty rows (see :func:`meterwise.sources.ingest.split_readings`) go with
+    their reason to ``quarantine_path``, by default ``quarantine`` under
+    ``staging_root``; :func:`read_quarantine` lists them.
+    """
+    finish_replacement(spark, staging_root)
+    valid, faulty = ingest.split_readings(raw_batch)
+    faulty.write.mode("append").parquet(quarantine_path or f"{staging_root}/quarantine")
+    append_rows(_with_date(valid), path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Faulty rows with their reason; a row that was delivered or merged again is listed once."""
+    return spark.read.parquet(path).distinct()

@@ -1,9 +1,10 @@
 """Streaming ingestion, hourly feeder demand and feeder balance alerts.
 
 All three read a readings stream and keep their progress in a checkpoint
-folder, so a stopped job restarts where it left off.  Each micro-batch is
-merged into its output table by key, and every merge is idempotent, so a
-batch replayed after a failure changes nothing.
+folder, so a stopped job restarts where it left off.  A micro-batch only adds
+rows to its tables, and reading them keeps the rows that count, so a batch
+replayed after a failure changes nothing.  Every COMPACT_EVERY batches, dates
+that have gathered many files are rewritten without outdated rows.
 """
 from __future__ import annotations
 
@@ -16,6 +17,11 @@ from meterwise.operators import balance
 from meterwise.sources import files, upsert
 
 HOURLY_KEY = ["feeder_id", "hour_ts"]
+COMPACT_EVERY = 100
+
+
+def _is_due(batch_id: int) -> bool:
+    return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
 
 
 def ingest_stream(stream: DataFrame, table_path: str, checkpoint: str, staging_root: str,
@@ -23,10 +29,13 @@ def ingest_stream(stream: DataFrame, table_path: str, checkpoint: str, staging_r
     """Merge every micro-batch of raw readings into the clean table at ``table_path``.
 
     The table must exist (see :func:`meterwise.sources.upsert.create_table`);
-    late rows replace older rows of their key whenever they arrive.
+    late rows replace older rows of their key whenever they arrive.  Faulty
+    rows are kept under ``staging_root/quarantine``.
     """
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         upsert.merge_batch(batch.sparkSession, table_path, batch, staging_root)
+        if _is_due(batch_id):
+            upsert.compact_readings(batch.sparkSession, table_path, staging_root)
 
     w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -42,7 +51,7 @@ def ingest_feed(stream: DataFrame, table_path: str, quarantine_path: str, checkp
 
     A message delivered again, or a batch replayed after a failure, adds nothing.
     """
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fault = F.when(F.col("meter_id").isNull() | F.col("timestamp").isNull(), F.lit("null_key")).when(
             ~is_on_quarter_hour("timestamp"), F.lit("off_grid"))
@@ -51,7 +60,9 @@ def ingest_feed(stream: DataFrame, table_path: str, quarantine_path: str, checkp
             known = spark.read.parquet(quarantine_path).select(*FEED_KEY)
             faulty = faulty.join(known, FEED_KEY, "left_anti")
         faulty.write.mode("append").parquet(quarantine_path)
-        upsert.merge_batch(spark, table_path, batch, staging_root)
+        upsert.merge_batch(spark, table_path, batch.filter(fault.isNull()), staging_root)
+        if _is_due(batch_id):
+            upsert.compact_readings(spark, table_path, staging_root)
 
     return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -75,37 +86,51 @@ def hourly_demand_stream(stream: DataFrame, out_root: str, checkpoint: str,
                          max_delay_hours: int = 48) -> StreamingQuery:
     """Keep ``out_root/hourly_demand`` equal to the totals of all counting rows that have arrived.
 
-    The first counting row of every slot is kept in a table by date; each
-    micro-batch merges its rows there and recomputes the hours of the dates it
-    touches.  So the result depends neither on the sizes of micro-batches nor
-    on the order of arrival, and no late file is dropped.
+    Each micro-batch adds its counting rows to a table by date, and the totals
+    of the hours that they fall in to another; the latest totals of an hour
+    count.  So the result depends neither on the sizes of micro-batches nor on
+    the order of arrival, and no late file is dropped.
     """
     first_path, hourly_path = f"{out_root}/first_readings", f"{out_root}/hourly_demand"
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for path in (first_path, hourly_path):
             upsert.finish_replacement(spark, f"{path}-staging")
         rows = counting_rows(batch, max_delay_hours).filter("meter_id is not null").select(
             "meter_id", "timestamp", "feeder_id", "consumption_kwh", "received_at",
             F.to_date("timestamp").alias("reading_date"))
-        dates = [r[0] for r in rows.select("reading_date").distinct().collect()]
+        touched = rows.select("reading_date", hour_floor("timestamp").alias("hour_ts")).distinct()
+        dates = [r[0] for r in touched.select("reading_date").distinct().collect()]
         if not dates:
             return
-        if files.path_exists(spark, first_path):
-            rows = rows.unionByName(spark.read.parquet(first_path).filter(F.col("reading_date").isin(dates)))
-        upsert.replace_partitions(first_rows(rows), first_path, f"{first_path}-staging")
+        upsert.append_rows(rows, first_path)
         kwh = F.col("consumption_kwh")
-        hours = spark.read.parquet(first_path).filter(F.col("reading_date").isin(dates)).groupBy(
-            "reading_date", "feeder_id", hour_floor("timestamp").alias("hour_ts")).agg(
-            F.sum(kwh).alias("demand_kwh"), F.count(kwh).alias("readings"))
-        upsert.replace_partitions(hours, hourly_path, f"{hourly_path}-staging")
+        arrived = spark.read.parquet(first_path).filter(F.col("reading_date").isin(dates)).withColumn(
+            "hour_ts", hour_floor("timestamp")).join(touched, ["reading_date", "hour_ts"], "left_semi").drop("hour_ts")
+        hours = first_rows(arrived).groupBy("reading_date", "feeder_id", hour_floor("timestamp").alias("hour_ts")).agg(
+            F.sum(kwh).alias("demand_kwh"), F.count(kwh).alias("readings"), F.lit(batch_id).cast("long").alias("batch"))
+        upsert.append_rows(hours, hourly_path)
+        if _is_due(batch_id):
+            for path, resolve in ((first_path, first_rows), (hourly_path, latest_hours)):
+                upsert.compact(spark.read.parquet(path), path, f"{path}-staging", resolve)
 
     return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def latest_hours(hours: DataFrame) -> DataFrame:
+    """The totals that the last batch of each hour wrote, once per feeder even if that batch was replayed.
+
+    An hour is written anew for all feeders, since an earlier delivery can move a meter to another feeder.
+    """
+    last = hours.groupBy("reading_date", "hour_ts").agg(F.max("batch").alias("batch"))
+    totals = F.max(F.struct("demand_kwh", "readings")).alias("r")
+    return hours.join(last, ["reading_date", "hour_ts", "batch"], "left_semi").groupBy(
+        "reading_date", *HOURLY_KEY, "batch").agg(totals).select("reading_date", *HOURLY_KEY, "r.*", "batch")
+
+
 def read_hourly(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/hourly_demand").select(*HOURLY_KEY, "demand_kwh", "readings")
+    return latest_hours(spark.read.parquet(f"{out_root}/hourly_demand")).select(*HOURLY_KEY, "demand_kwh", "readings")
 
 
 def append_alerts(spark: SparkSession, out_root: str, supply_hours: DataFrame, closed_before=None) -> DataFrame:

@@ -49,6 +49,40 @@ def test_cut_off_merge_is_finished(spark):
     assert sorted(r.meter_id for r in upsert.read_table(spark, table).collect()) == ["a", "b", "b"]
 
 
+def test_late_row_writes_only_itself(spark):
+    folder = storage.run_folder(spark, "append_test")
+    table, staging = f"{folder}/table", f"{folder}/staging"
+    upsert.create_table(spark.createDataFrame(ROWS[:1] + ROWS[5:7], schemas.METER_READINGS), table)
+    old = set(spark.read.parquet(table).inputFiles())
+    late, faulty = reading("a", 0, 6.0, 70), (None, *ROWS[0][1:])
+    for _ in range(2):  # merged again, a batch changes nothing
+        upsert.merge_batch(spark, table, spark.createDataFrame([late, faulty], schemas.METER_READINGS), staging)
+    assert old < set(spark.read.parquet(table).inputFiles())
+    assert spark.read.parquet(*set(spark.read.parquet(table).inputFiles()) - old).count() == 2
+    want = [("a", 6.0), ("b", None), ("b", 7.0)]
+    current = lambda: sorted(((r.meter_id, r.consumption_kwh) for r in upsert.read_table(spark, table).collect()), key=str)
+    assert current() == sorted(want, key=str)
+    assert [r.reason for r in upsert.read_quarantine(spark, f"{staging}/quarantine").collect()] == ["null meter_id"]
+    assert upsert.compact_readings(spark, table, staging) == 0
+    assert upsert.compact_readings(spark, table, staging, most_files=1) == 1
+    assert spark.read.parquet(table).count() == 3 and current() == sorted(want, key=str)
+
+
+def test_streams_survive_compaction(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(upsert, "MOST_FILES", 1)
+    test_hourly_demand_ignores_batches(spark, 4)
+
+
+def test_earlier_delivery_moves_a_meter(spark):
+    folder = storage.run_folder(spark, "move_test")
+    for row in (reading("a", 0, 5.0, 3, "F01"), reading("a", 0, 1.0, 1, "F02")):
+        spark.createDataFrame([row], schemas.METER_READINGS).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(schemas.METER_READINGS).parquet(f"{folder}/in")
+        jobs.hourly_demand_stream(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    assert [tuple(r) for r in jobs.read_hourly(spark, f"{folder}/out").collect()] == [("F02", NOON, 1.0, 1)]
+
+
 @pytest.mark.parametrize("current", [True, False])
 def test_rolling_statistics(spark, current):
     values = [((i * 37) % 11) * 1e3 for i in range(25)] + [0.3] * 20 + [None, 0.3, 0.5, None] + [0.1 * i for i in range(10)]
