@@ -322,10 +322,10 @@ def first_fault_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aligned(t: Inputs, s1: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
-    if s1 is None:
-        s1 = detection.recent_alert_vote(t.zscore_alerts)
-    if days is None:
-        days = aggregates.days_anomalous(t.zscore_alerts, t.roster)
+    if s1 is None or days is None:
+        alerts = t.reused(t.zscore_alerts.select("meter_id", "timestamp", "soft_alert"), "alerts")
+        s1 = detection.recent_alert_vote(alerts) if s1 is None else s1
+        days = aggregates.days_anomalous(alerts, t.roster) if days is None else days
     return detection.align_to_roster(t.roster, s1, t.s2, t.s3, days, t.truth)
 
 
