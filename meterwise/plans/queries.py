@@ -302,7 +302,7 @@ def days_anomalous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_alert_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detection.recent_alert_vote(Inputs(spark, data_dir).zscore_alerts)
+    return detection.recent_alert_vote(Inputs(spark, data_dir).alerts)
 
 
 def longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,9 +323,8 @@ def first_fault_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _aligned(t: Inputs, s1: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
     if s1 is None or days is None:
-        alerts = t.reused(t.zscore_alerts.select("meter_id", "timestamp", "soft_alert"), "alerts")
-        s1 = detection.recent_alert_vote(alerts) if s1 is None else s1
-        days = aggregates.days_anomalous(alerts, t.roster) if days is None else days
+        s1 = detection.recent_alert_vote(t.alerts) if s1 is None else s1
+        days = aggregates.days_anomalous(t.alerts, t.roster) if days is None else days
     return detection.align_to_roster(t.roster, s1, t.s2, t.s3, days, t.truth)
 
 
