@@ -2,7 +2,7 @@
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.operators import features
+from meterwise.operators import features, labelling
 from meterwise.plans import storage, tables
 from meterwise.sources import ingest
 
@@ -36,3 +36,14 @@ def test_readings_are_dealt_from_small_parts(spark, monkeypatch):
     monkeypatch.setattr(tables.Inputs, "reused", lambda self, df, name: self.deliveries.rdd.getNumPartitions())
     assert tables.Inputs(spark, folder).interpolated > usual == 1
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
+
+
+def test_planting_faults_moves_no_reading(spark):
+    rows = spark.range(4000).select(F.format_string("M%02d", F.col("id") % 40).alias("meter_id"), F.lit(2.0).alias("consumption_kwh"),
+                                    F.timestamp_seconds(F.col("id") * 900).cast("timestamp_ntz").alias("timestamp"),
+                                    F.col("id").alias("received_at"))
+    readings = storage.write_buckets(rows, storage.run_folder(spark, "planting_test"), "meter_id", 5)
+    planted = labelling.inject_faults(readings, spark.createDataFrame([("peer", "M07")], "cohort string, member string"), carried=["received_at"])
+    # Only the few cohort members are moved, to where their meter's readings are.
+    assert planted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1
+    assert {(r.received_at, r.consumption_kwh) for r in planted.collect()} == {(i, 6.0 if i % 40 == 7 else 2.0) for i in range(4000)}
