@@ -1,4 +1,4 @@
-"""Day-ahead forecasts look at nothing after their origin, and thresholds are judged as in separate runs."""
+"""Day-ahead forecasts look at nothing after their origin, thresholds are judged as in separate runs, and looking back moves no reading."""
 import datetime as dt
 import math
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from meterwise.operators import balance, day_ahead, detection, evaluation, tuning
 from meterwise.plans import models
 from meterwise.plans.tables import Inputs
+from meterwise.sources import ingest
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -61,3 +62,13 @@ def test_thresholds_equal_separate_runs(spark, data_root):
         assert (got.tn, got.fp, got.fn, got.tp) == tuple(want)
         seen.add(tuple(want))
     assert len(seen) > 1
+
+
+def test_earlier_readings_move_only_once(spark, small):
+    t, moment = Inputs(spark, small), dt.datetime(2025, 2, 10)
+    earlier = t.known_by(moment)
+    for inputs in (earlier, t):
+        assert "Exchange" not in inputs.current_by_meter._jdf.queryExecution().executedPlan().toString()
+    came = t.deliveries.filter(F.col("received_at") < F.lit(moment.isoformat(" ")).cast("timestamp_ntz"))
+    for got, want in ((earlier.current_by_meter, ingest.current_readings(came)), (t.current_by_meter, t.current)):
+        assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
