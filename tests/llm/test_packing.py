@@ -28,6 +28,16 @@ def test_word_store_matches_tokenizer():
     assert got == plain_ids(ODD * 2)
 
 
+def test_common_words_stay_between_tasks():
+    """Words made up for the test; only those of several blocks are worth keeping."""
+    tokens = WordTokenizer(PATH)
+    for text in ("flumbo rask, once", "flumbo rask. twice", "flumbo"):
+        list(tokens.encode(pa.array([text])))
+    tokens.forget_rare()
+    assert {"flumbo", "rask"} <= set(tokens.place) and not {"once", "twice"} & set(tokens.place)
+    assert [ids.tolist() for _, ids in tokens.encode(pa.array(ODD + ["flumbo once rask,"]))] == plain_ids(ODD + ["flumbo once rask,"])
+
+
 def test_random_unicode_matches_tokenizer():
     """Made-up strings of letters, marks and punctuation from many scripts."""
     rnd = random.Random(4)
