@@ -72,8 +72,7 @@ def _forest_results(t: Inputs, folder: str, attributions: DataFrame | None = Non
     alerts = forest_alerts(t, folder)
     s1 = detection.recent_alert_vote(alerts)
     days = aggregates.days_anomalous(alerts, t.roster)
-    aligned = detection.align_to_roster(t.roster, s1, t.s2, t.s3, days, t.truth)
-    return queries.assemble_results(t, aligned, attributions)
+    return queries.assemble_results(t, queries.aligned_votes(t, s1, days), attributions)
 
 
 def explanation_inputs(t: Inputs, flagged: DataFrame) -> tuple[DataFrame, DataFrame]:

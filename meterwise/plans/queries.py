@@ -321,19 +321,19 @@ def first_fault_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.first_fault_label(Inputs(spark, data_dir).current)
 
 
-def _aligned(t: Inputs, s1: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
+def aligned_votes(t: Inputs, s1: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
     if s1 is None or days is None:
         s1 = detection.recent_alert_vote(t.alerts) if s1 is None else s1
         days = aggregates.days_anomalous(t.alerts, t.roster) if days is None else days
-    return detection.align_to_roster(t.roster, s1, t.s2, t.s3, days, t.truth)
+    return storage.write_small(detection.align_to_roster(t.roster, s1, t.s2, t.s3, days, t.truth), "aligned_votes")
 
 
 def align_to_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _aligned(Inputs(spark, data_dir))
+    return aligned_votes(Inputs(spark, data_dir))
 
 
 def fuse_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detection.fuse_votes(_aligned(Inputs(spark, data_dir)))
+    return detection.fuse_votes(aligned_votes(Inputs(spark, data_dir)))
 
 
 def _flags(t: Inputs) -> DataFrame:
@@ -346,11 +346,11 @@ def _flags(t: Inputs) -> DataFrame:
 
 def classify_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
-    return detection.classify_anomaly(_aligned(t), _flags(t))
+    return detection.classify_anomaly(aligned_votes(t), _flags(t))
 
 
 def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detection.confidence_score(_aligned(Inputs(spark, data_dir)))
+    return detection.confidence_score(aligned_votes(Inputs(spark, data_dir)))
 
 
 def _explained(t: Inputs, aligned: DataFrame) -> DataFrame:
@@ -367,7 +367,7 @@ def _explained(t: Inputs, aligned: DataFrame) -> DataFrame:
 
 def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
-    return _explained(t, _aligned(t)).select("meter_id", "explanation_text")
+    return _explained(t, aligned_votes(t)).select("meter_id", "explanation_text")
 
 
 def assemble_results(t: Inputs, aligned: DataFrame, attributions: DataFrame | None = None) -> DataFrame:
@@ -390,7 +390,7 @@ def assemble_results(t: Inputs, aligned: DataFrame, attributions: DataFrame | No
 
 
 def detect_anomalies_zscore_frame(t: Inputs) -> DataFrame:
-    return assemble_results(t, _aligned(t))
+    return assemble_results(t, aligned_votes(t))
 
 
 def detect_anomalies_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

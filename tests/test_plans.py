@@ -83,3 +83,11 @@ def test_real_peers_change_no_vote(spark, data_root):
     for r in rows:
         assert r.peer_baseline_kwh == (None if r.want is None else pytest.approx(r.want))
         assert r.flag_status == "FLAGGED" or r.shap_top_feature_1 is None
+
+
+def test_results_do_not_keep_the_parts_of_the_readings(spark, small, monkeypatch):
+    """With more parts than shuffles have, joins of meter tables used to run once for each part."""
+    t = Inputs(spark, small)
+    t.meter_groups = 40
+    results = queries.detect_anomalies_zscore_frame(t)
+    assert results.count() == t.roster.count() and results.rdd.getNumPartitions() <= 8
