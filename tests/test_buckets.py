@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.operators import features, labelling
-from meterwise.plans import storage, tables
+from meterwise.plans import models, storage, tables
 from meterwise.sources import ingest
 
 
@@ -47,3 +47,19 @@ def test_planting_faults_moves_no_reading(spark):
     # Only the few cohort members are moved, to where their meter's readings are.
     assert planted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1
     assert {(r.received_at, r.consumption_kwh) for r in planted.collect()} == {(i, 6.0 if i % 40 == 7 else 2.0) for i in range(4000)}
+
+
+def test_forests_are_fitted_scored_and_read_where_the_readings_lie(spark, small, monkeypatch):
+    monkeypatch.setattr(tables, "READINGS_PER_TASK", 1_000)
+    plans, write = {}, storage.write_buckets
+
+    def noted(df, path, *args):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path, *args)
+
+    monkeypatch.setattr(storage, "write_buckets", noted)
+    inputs = tables.Inputs(spark, small)
+    alerts = models.forest_alerts(inputs, storage.run_folder(spark, "forests_test"))
+    assert alerts.count() == inputs.detection_features.dropna(subset=features.DETECTION_FEATURES).count() > 0
+    for name in ("forest_models", "forest_scores", "forest_alerts"):
+        assert "Exchange hashpartitioning" not in plans[name] and "Exchange rangepartitioning" not in plans[name]
